@@ -6,7 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted post times: 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-ddTHH:mm:ssZ' (the Z is ignored, no zone shift).
-POST_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}Z)$"
+# Hours run 00-23 and minutes and seconds 00-59; the calendar date itself is checked by the cast.
+POST_TIME_PATTERN = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]|T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z)$"
+)
 
 # A calendar day written as the leading 'yyyy-MM-dd' of a longer text.
 DAY_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"

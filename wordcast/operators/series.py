@@ -137,11 +137,12 @@ def cutoff_days(split_rows: DataFrame, keys: list[str] | tuple = ()) -> DataFram
 
 def day_coverage(calendar: DataFrame, post_days: DataFrame, count_days: DataFrame, values: DataFrame) -> DataFrame:
     """``(day, has_posts, has_counts, value, label)`` for each calendar day, so lost days are visible."""
-    labelled = with_calendar_label(values)
+    tomorrow = values.select(F.date_sub("day", 1).alias("day"), F.col("value").alias("label"))
     return (
         calendar.join(post_days.withColumn("has_posts", F.lit(True)), "day", "left")
         .join(count_days.withColumn("has_counts", F.lit(True)), "day", "left")
-        .join(labelled, "day", "left")
+        .join(values.select("day", "value"), "day", "left")
+        .join(tomorrow, "day", "left")
         .select(
             "day",
             F.coalesce("has_posts", F.lit(False)).alias("has_posts"),
