@@ -48,3 +48,14 @@ def materialize(df: DataFrame) -> DataFrame:
     the text, so a lost executor re-reads the checkpoint instead of recounting words."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and continue from the written copy.
+
+    Unlike a checkpoint the copy is columnar, so later reads prune columns, and Spark knows its size: a small
+    one is broadcast in joins by Spark's own threshold, a large one is shuffled."""
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
