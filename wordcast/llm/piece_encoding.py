@@ -13,18 +13,18 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Remembered words, parts and pairs of each worker; a full memory starts anew.
-REMEMBERED = 300_000
+#: Remembered words, parts and pairs of each worker, and as many again that were in use before.
+REMEMBERED = 250_000
 #: Where no piece crosses the border: before spaces, and there or between letters and other characters.
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 PARTS = re.compile(rf"{SPACE}*(?:[^\W\d_¹²³]+|(?:(?!{SPACE})[\W\d_¹²³])+)|{SPACE}+")
@@ -34,16 +34,21 @@ codecs.register_error("mark_each", lambda fault: ("\ufffd" * (fault.end - fault.
 
 
 class Memory(dict):
-    """Results of a function by its argument, at most REMEMBERED of them."""
+    """Results of a function by its argument. A full memory starts anew but takes over what is asked for again."""
 
     def __init__(self, function: Callable):
         super().__init__()
         self.function = function
+        self.before: dict = {}
 
     def __missing__(self, key):
         if len(self) >= REMEMBERED:
+            self.before = dict(self)
             self.clear()
-        self[key] = value = self.function(key)
+        value = self.before.get(key)
+        if value is None:
+            value = self.function(key)
+        self[key] = value
         return value
 
 
@@ -76,7 +81,7 @@ class PieceTable:
             self.texts[i] = bytes([byte]).decode("utf-8", "surrogateescape")
         self.neighbours = Memory(self._neighbours)
         self.part_ids = Memory(self._part_ids)
-        self.word_ids = Memory(lambda word: [i for part in self.parts.findall(word) for i in self.part_ids[part]])
+        self.word_ids = Memory(lambda word: b"".join(map(self.part_ids.__getitem__, self.parts.findall(word))))
 
     def _neighbours(self, pair: tuple[int, int]) -> bool:
         """Whether merging the text of the two tokens ends in just these two: best score first, then leftmost."""
@@ -91,7 +96,8 @@ class PieceTable:
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return symbols == want and "".join(want) not in self.scores
 
-    def _part_ids(self, part: str) -> list[int]:
+    def _part_ids(self, part: str) -> bytes:
+        """The ids as packed 32-bit numbers, which join fast and leave the garbage collector nothing to follow."""
         found: list[int] = []
         for run in self.runs.findall(part):
             if len(run) == 1:
@@ -99,7 +105,7 @@ class PieceTable:
                 found += [one] if one is not None else [self.bytes[b] for b in run.encode()]
             else:
                 found += self._run_ids(run)
-        return found
+        return array("i", found).tobytes()
 
     def _run_ids(self, run: str) -> list[int]:
         last: list[tuple[int, int] | None] = [None] * (len(run) + 1)
@@ -115,12 +121,12 @@ class PieceTable:
             end -= length
         return found[::-1]
 
-    def encode(self, text: str) -> array:
+    def encode(self, text: str) -> np.ndarray:
         """The ids of a text without begin and end marks."""
         if not text:
-            return array("i")
+            return np.zeros(0, np.int32)
         marked = SPACE + text.replace(" ", SPACE)
-        return array("i", chain.from_iterable(map(self.word_ids.__getitem__, self.words.findall(marked))))
+        return np.frombuffer(b"".join(map(self.word_ids.__getitem__, self.words.findall(marked))), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids, without the space that encoding puts first."""
