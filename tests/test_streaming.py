@@ -1,26 +1,35 @@
 """Incremental and streaming maintenance equals the batch jobs over everything delivered.
 
-The posts and publications below are made up for the test: a few short texts, a re-collected copy, a
-late post, an undated row and revisions that arrive out of order.
+The posts and publications below are made up for the test: late posts, a copy collected months later that changes the
+text, a post dated far ahead, an undated row and revisions that arrive out of order.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
-import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from wordcast.operators import text
+from wordcast.operators.terms import term_totals
 from wordcast.sources import schemas
 from wordcast.sources.ingest import clean_daily_cases, clean_posts, clean_term_counts
-from wordcast.operators.terms import term_totals
-from wordcast.streaming.series import SeriesRevisions, read_publications_stream, start_series_stream, stored_series
+from wordcast.streaming.forecast import forecast_table, start_forecast_stream
+from wordcast.streaming.series import SeriesRevisions, read_publications_stream, start_series_stream
+from wordcast.streaming.tables import BatchTable, summed
 from wordcast.streaming.term_totals import read_term_count_stream, start_term_totals_stream, stored_totals
-from wordcast.streaming.word_counts import IncrementalWordCounts, read_posts_stream, start_word_count_stream
-from wordcast.streaming.tables import DailyCountTable
+from wordcast.streaming.word_counts import (
+    IncrementalWordCounts,
+    daily_counts,
+    post_changes,
+    quarantine,
+    read_posts_stream,
+    signed_counts,
+    start,
+    start_word_count_stream,
+)
 
 T = dt.datetime
 
@@ -34,6 +43,7 @@ BATCHES = [
         post(1, "2024-03-01 10:00:00", "Flu cases rise in the city", T(2024, 3, 1, 12)),
         post(2, "2024-03-01 11:00:00", "masks masks and more masks", T(2024, 3, 1, 13)),
         post(3, None, "undated text here", T(2024, 3, 1, 14)),
+        post(8, "2094-01-01 00:00:00", "greetings from the future", T(2024, 3, 1, 15)),
     ],
     [
         post(2, "2024-03-01 11:00:00", "masks masks and more masks", T(2024, 3, 2, 9)),
@@ -41,68 +51,108 @@ BATCHES = [
         post(5, "2024-03-02 09:30:00", None, T(2024, 3, 2, 11)),
     ],
     [
-        post(6, "2024-03-01T23:59:59Z", "late flu report", T(2024, 3, 20, 8)),
-        post(7, "2024-03-03 07:00:00", "İstanbul cases", T(2024, 3, 20, 9)),
-        post(1, "2024-03-01 10:00:00", "Flu cases rise in the city", T(2024, 3, 20, 10)),
+        post(6, "2024-03-01T23:59:59Z", "late flu report", T(2024, 3, 21, 8)),
+        post(7, "2024-03-03 07:00:00", "İstanbul cases", T(2024, 3, 21, 9)),
+        post(1, "2024-03-01 10:00:00", "Flu cases rise in the city", T(2024, 7, 1, 10)),
     ],
 ]
-
-STOPS = [("en", "the"), ("en", "in"), ("en", "and"), ("en", "more")]
+#: A copy that moves its post to another day with another text, one that loses its text, and one older than both.
+CHANGED = [
+    post(2, "2024-03-04 11:00:00", "masks off", T(2024, 7, 2)),
+    post(4, "2024-03-02 08:00:00", None, T(2024, 7, 3)),
+    post(4, "2024-03-02 08:00:00", "older words", T(2024, 3, 1)),
+]
 
 
 @pytest.fixture()
-def scratch():
-    return tempfile.mkdtemp(prefix="wordcast-test-")
+def stops(spark):
+    return spark.createDataFrame([(w,) for w in ("the", "in", "and", "more")], "term string")
 
 
-def expected_counts(spark):
-    every = spark.createDataFrame([r for b in BATCHES for r in b], schemas.POSTS)
-    stops = spark.createDataFrame(STOPS, schemas.STOP_WORDS).select(F.col("word").alias("term"))
-    return text.daily_word_counts(clean_posts(every).clean, stops, min_len=2)
+def counts_of(spark, rows, stops):
+    return rows_of(text.daily_word_counts(clean_posts(spark.createDataFrame(rows, schemas.POSTS)).clean, stops, 2))
 
 
 def rows_of(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_incremental_counts_equal_batch_counts_and_replays_change_nothing(spark, scratch):
-    stops = spark.createDataFrame(STOPS, schemas.STOP_WORDS).select(F.col("word").alias("term"))
-    job = IncrementalWordCounts(spark, scratch, stops)
+def land(spark, rows, schema, folder):
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(folder))
+    return str(folder)
+
+
+def test_incremental_counts_equal_batch_counts_and_replays_change_nothing(spark, tmp_path, stops):
+    root = str(tmp_path)
+    job = IncrementalWordCounts(spark, root, stops)
     for i, batch in enumerate(BATCHES[:2]):
         job.apply(spark.createDataFrame(batch, schemas.POSTS), i)
-    job.apply(spark.createDataFrame(BATCHES[1], schemas.POSTS), 1)
-    resumed = IncrementalWordCounts(spark, scratch, stops)
+    resumed = IncrementalWordCounts(spark, root, stops)
     assert resumed.last_applied() == 1
-    resumed.apply(spark.createDataFrame(BATCHES[2], schemas.POSTS), 2)
-    resumed.apply(spark.createDataFrame(BATCHES[2], schemas.POSTS), 2)
-    assert rows_of(resumed.table()) == rows_of(expected_counts(spark))
-    masks = [r for r in resumed.table().collect() if r["term"] == "masks"]
-    assert sum(r["n"] for r in masks) == 4
-    assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
-
-
-def land(spark, batches, schema, folder, start=0):
-    """Write each batch as its own file, with modification times in delivery order."""
-    for i, batch in enumerate(batches, start=start):
-        path = f"{folder}/part-{i:04d}"
-        spark.createDataFrame(batch, schema).coalesce(1).write.parquet(path)
-        for name in os.listdir(path):
-            os.utime(os.path.join(path, name), (1_600_000_000 + 60 * i, 1_600_000_000 + 60 * i))
-    return f"{folder}/part-*/*.parquet"
-
-
-def test_word_count_stream_restarts_without_loss_or_double_counting(spark, scratch):
-    stops = spark.createDataFrame(STOPS, schemas.STOP_WORDS).select(F.col("word").alias("term"))
-    land(spark, BATCHES[:2], schemas.POSTS, f"{scratch}/in")
-    glob = f"{scratch}/in/part-*/*.parquet"
-    for _ in range(2):
-        start_word_count_stream(read_posts_stream(spark, glob), stops, f"{scratch}/out", f"{scratch}/cp",
-                                available_now=True).awaitTermination()
-    land(spark, BATCHES[2:], schemas.POSTS, f"{scratch}/in", start=2)
-    start_word_count_stream(read_posts_stream(spark, glob), stops, f"{scratch}/out", f"{scratch}/cp",
-                            available_now=True).awaitTermination()
-    got = DailyCountTable(spark, f"{scratch}/out/table").table()
-    assert rows_of(got) == rows_of(expected_counts(spark))
+    for i in (1, 2, 2):
+        resumed.apply(spark.createDataFrame(BATCHES[i], schemas.POSTS), i)
+    assert rows_of(resumed.table()) == counts_of(spark, sum(BATCHES, []), stops)
+    assert quarantine(spark, root).rows().count() == 1
+
+
+def test_a_batch_that_was_cut_off_is_written_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wordcast.streaming.tables.MOST_BATCHES", 3)
+    open_table = lambda: BatchTable(spark, f"{tmp_path}/t", "term string, n bigint", summed("term"))
+    batch = spark.createDataFrame([("a", 1), ("b", 2)], "term string, n bigint")
+    for i in range(5):
+        open_table().add(batch, i)
+    # Made up: what a stop leaves behind, files without the mark of a finished write.
+    batch.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{tmp_path}/t/batch=5")
+    assert open_table().last() == 4
+    assert rows_of(open_table().rows()) == [("a", 5), ("b", 10)]
+    open_table().add(batch, 5)
+    open_table().add(batch, 5)
+    assert rows_of(open_table().rows()) == [("a", 6), ("b", 12)]
+
+
+def test_word_count_stream_takes_back_replaced_copies_and_survives_a_stop(spark, tmp_path, stops):
+    root, landing = str(tmp_path), f"{tmp_path}/in"
+
+    def run():
+        for q in start_word_count_stream(read_posts_stream(spark, landing), stops, root, f"{root}/cp", available_now=True):
+            q.awaitTermination()
+
+    def store_and_break(batch, batch_id):
+        daily_counts(spark, root).add(signed_counts(batch, stops), batch_id)
+        raise InterruptedError
+
+    land(spark, BATCHES[0], schemas.POSTS, landing)
+    run()
+    land(spark, BATCHES[1], schemas.POSTS, landing)
+    with pytest.raises(StreamingQueryException):
+        start(post_changes(read_posts_stream(spark, landing)), store_and_break, f"{root}/cp/counts", True).awaitTermination()
+    land(spark, BATCHES[2], schemas.POSTS, landing)
+    run()
+    assert rows_of(daily_counts(spark, root).rows()) == counts_of(spark, sum(BATCHES, []), stops)
+    land(spark, CHANGED, schemas.POSTS, landing)
+    run()
+    assert rows_of(daily_counts(spark, root).rows()) == counts_of(spark, sum(BATCHES, []) + CHANGED, stops)
+    assert quarantine(spark, root).rows().count() == 1
+
+
+def test_forecasts_follow_late_posts_and_late_figures(spark, tmp_path, stops):
+    words = spark.createDataFrame([(0, "masks"), (1, "cases")], "idx int, term string")
+    model = spark.createDataFrame([(1, 1.0, [10.0, 100.0, 1000.0])], "members int, intercept double, coef array<double>")
+    figures = [(dt.date(2024, 3, 1), 1.0)]
+    landing = land(spark, BATCHES[0], schemas.POSTS, f"{tmp_path}/in")
+
+    def run():
+        national = lambda: spark.createDataFrame(figures, "day date, value double")
+        start_forecast_stream(read_posts_stream(spark, landing), stops, words, national, model, str(tmp_path),
+                              f"{tmp_path}/cp", available_now=True).awaitTermination()
+        return {r.day.isoformat(): r.predicted for r in forecast_table(spark, str(tmp_path)).rows().collect()}
+
+    assert run() == {"2024-03-01": 1 + 3 * 10 + 100 + 1000}
+    land(spark, BATCHES[1], schemas.POSTS, landing)
+    assert run().keys() == {"2024-03-01"}
+    figures.append((dt.date(2024, 3, 2), 2.0))
+    land(spark, [post(9, "2024-03-01 01:00:00", "cases", T(2024, 3, 21))], schemas.POSTS, landing)
+    assert run() == {"2024-03-01": 1 + 3 * 10 + 2 * 100 + 1000, "2024-03-02": 1 + 10 + 100 + 2000}
 
 
 def case(date, state, value, modified):
@@ -116,44 +166,31 @@ PUBLICATIONS = [
 ]
 
 
-def expected_series(spark):
-    every = spark.createDataFrame([r for b in PUBLICATIONS for r in b], schemas.DAILY_CASES)
-    return clean_daily_cases(every).clean
-
-
-def test_series_merge_keeps_the_latest_publication(spark, scratch):
-    job = SeriesRevisions(spark, scratch)
-    job.initial_load(spark.createDataFrame(PUBLICATIONS[0], schemas.DAILY_CASES), 0)
-    for i, batch in enumerate(PUBLICATIONS[1:], start=1):
-        job.merge(spark.createDataFrame(batch, schemas.DAILY_CASES), i)
-    SeriesRevisions(spark, scratch).merge(spark.createDataFrame(PUBLICATIONS[2], schemas.DAILY_CASES), 2)
-    got = job.table()
-    assert rows_of(got) == rows_of(expected_series(spark))
-    assert {r["day"]: r["value"] for r in got.collect()}[dt.date(2024, 3, 1)] == 11
-
-
-def test_series_stream_equals_batch_reduction(spark, scratch):
-    glob = land(spark, PUBLICATIONS, schemas.DAILY_CASES, f"{scratch}/in")
-    start_series_stream(read_publications_stream(spark, glob), f"{scratch}/out", f"{scratch}/cp",
-                        available_now=True).awaitTermination()
-    assert rows_of(stored_series(spark, f"{scratch}/out")) == rows_of(expected_series(spark))
+def test_series_keeps_the_latest_publication_in_batches_and_streams(spark, tmp_path):
+    want = rows_of(clean_daily_cases(spark.createDataFrame(sum(PUBLICATIONS, []), schemas.DAILY_CASES)).clean)
+    job = SeriesRevisions(spark, f"{tmp_path}/batches")
+    for i in (0, 1, 1, 2):
+        job.merge(spark.createDataFrame(PUBLICATIONS[i], schemas.DAILY_CASES), i)
+    assert rows_of(job.table()) == want
+    for batch in PUBLICATIONS:
+        landing = land(spark, batch, schemas.DAILY_CASES, f"{tmp_path}/in")
+        start_series_stream(read_publications_stream(spark, landing), f"{tmp_path}/out", f"{tmp_path}/cp",
+                            available_now=True).awaitTermination()
+    assert rows_of(SeriesRevisions(spark, f"{tmp_path}/out").table()) == want
 
 
 FILES = [
     [("flu", "3", "2024-03-01T00:00:00Z", 1), ("cases", " 7 ", "2024-03-01T00:00:00Z", 1), ("bad", "x1", "2024-03-01", 1)],
-    [("flu", "2", "2024-03-02", 2), ("cases", "1", "2024-03-02", 2), ("flu", "2", "2024-03-02", 2)],
-    [("flu", "3", "2024-03-01T00:00:00Z", 1), ("cases", " 7 ", "2024-03-01T00:00:00Z", 1)],
+    [("flu", "2", "2024-03-02", 2), ("cases", "1", "2024-03-02", 2), ("flu", "2", "2024-03-02", 2), ("nl", "3\n", "2024-03-02", 2)],
 ]
 
 
-def test_term_totals_stream_counts_a_repeated_file_once(spark, scratch):
-    glob = land(spark, FILES, schemas.TERM_COUNTS, f"{scratch}/in")
-    for q in start_term_totals_stream(read_term_count_stream(spark, glob), f"{scratch}/out", f"{scratch}/cp",
-                                      available_now=True):
-        q.awaitTermination()
-    every = spark.createDataFrame([r for b in FILES for r in b], schemas.TERM_COUNTS)
-    want = term_totals(clean_term_counts(every).clean)
-    got = stored_totals(spark, f"{scratch}/out")
-    assert rows_of(got) == rows_of(want)
-    assert dict(rows_of(got)) == {"flu": 5, "cases": 8}
-    assert spark.read.parquet(f"{scratch}/out/quarantine").count() == 1
+def test_term_totals_stream_counts_a_repeated_file_once(spark, tmp_path):
+    for batch in (*FILES, FILES[0]):
+        landing = land(spark, batch, schemas.TERM_COUNTS, f"{tmp_path}/in")
+        start_term_totals_stream(read_term_count_stream(spark, landing), f"{tmp_path}/out", f"{tmp_path}/cp",
+                                 available_now=True).awaitTermination()
+    want = term_totals(clean_term_counts(spark.createDataFrame(sum(FILES, []), schemas.TERM_COUNTS)).clean)
+    got = stored_totals(spark, f"{tmp_path}/out")
+    assert rows_of(got) == rows_of(want) == [("cases", 8), ("flu", 5)]
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine/batch=*").count() == 2

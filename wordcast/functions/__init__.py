@@ -2,12 +2,11 @@
 
 from wordcast.functions.dates import day_from_yyyymmdd, parse_post_time, parse_term_day
 from wordcast.functions.sampling import md5_keep
-from wordcast.functions.stats import f_from_r2, f_test_p_value
+from wordcast.functions.stats import f_test_p_value
 from wordcast.functions.text import normalize_token, split_pieces
 
 __all__ = [
     "day_from_yyyymmdd",
-    "f_from_r2",
     "f_test_p_value",
     "md5_keep",
     "normalize_token",

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 # Hours run 00-23 and minutes and seconds 00-59; the calendar date itself is checked by the cast.
 POST_TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]|T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z)$"
+    r"( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]|T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z)\z"
 )
 
 # A calendar day written as the leading 'yyyy-MM-dd' of a longer text.
-DAY_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # A day as the eight digits yyyyMMdd.
-YYYYMMDD_PATTERN = r"^[0-9]{8}$"
+YYYYMMDD_PATTERN = r"^[0-9]{8}\z"
 
 
 def parse_post_time(text: Column) -> Column:

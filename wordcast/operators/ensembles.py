@@ -6,8 +6,10 @@ ids (a parameter), never over data.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
@@ -21,6 +23,9 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Partitions of the training rows, whatever the session's settings.
+PARTITIONS = 8
+
 LEARNERS = {
     "random_forest": RandomForestRegressor,
     "decision_tree": DecisionTreeRegressor,
@@ -59,17 +64,25 @@ def as_vectors(rows: DataFrame, features: str = "features") -> DataFrame:
 
 
 def fit_members(train: DataFrame, estimator, shard_col: str = "shard") -> dict[int, Model]:
-    """Fit a copy of ``estimator`` on each non-empty shard's rows. Returns ``{shard: model}``."""
+    """Fit a copy of ``estimator`` on each non-empty shard's rows. Returns ``{shard: model}``.
+
+    Learners draw their samples by partition and place, so rows are dealt and sorted by day: the same rows and seed
+    give the same models under any cluster settings. The shards are fitted side by side."""
     shards = sorted(r[0] for r in train.select(shard_col).distinct().collect())
-    vec = as_vectors(train)
-    models = {}
-    for s in shards:
+    vec = as_vectors(train).repartition(PARTITIONS, "day").sortWithinPartitions("day").persist()
+
+    def fit(s: int) -> Model:
         est = estimator.copy().setFeaturesCol("_vec").setLabelCol("label").setPredictionCol("_pred")
         seed_param = est.getParam("seed") if est.hasParam("seed") else None
         if seed_param is not None and est.isDefined(seed_param):
             est = est.copy({seed_param: int(est.getOrDefault(seed_param)) + int(s)})
-        models[int(s)] = est.fit(vec.where(F.col(shard_col) == s))
-    return models
+        return est.fit(vec.where(F.col(shard_col) == s))
+
+    try:
+        with ThreadPoolExecutor(max(1, min(8, len(shards)))) as pool:
+            return dict(zip(map(int, shards), pool.map(inheritable_thread_target(train.sparkSession)(fit), shards)))
+    finally:
+        vec.unpersist()
 
 
 def member_predictions(rows: DataFrame, models: dict[int, Model]) -> DataFrame:

@@ -162,7 +162,8 @@ def score_mean_model(rows: DataFrame, model: DataFrame, keys: list[str] | tuple
     """Add ``predicted`` (and ``members``) from the per-key mean model."""
     keys = list(keys)
     if keys:
-        scored = rows.join(model.select(*keys, "members", "intercept", F.col("coef").alias("_coef")), keys, "inner")
+        # A key without a train day has no model; its rows stay, without a prediction.
+        scored = rows.join(model.select(*keys, "members", "intercept", F.col("coef").alias("_coef")), keys, "left")
         return scored.withColumn("predicted", F.col("intercept") + dot(F.col("features"), F.col("_coef"))).drop(
             "intercept", "_coef"
         )
@@ -175,30 +176,13 @@ def score_mean_model(rows: DataFrame, model: DataFrame, keys: list[str] | tuple
     )
 
 
-def member_predictions(rows: DataFrame, members: DataFrame, max_members: int = 256) -> DataFrame:
+def member_predictions(rows: DataFrame, members: DataFrame) -> DataFrame:
     """``(shard, day, predicted)``: every row scored by every member of an unkeyed ensemble.
 
-    Members are few (one per shard, checked against ``max_members``); their coefficients become literals
-    and each row fans out to one output row per member, without a join."""
-    found = members.orderBy("shard").collect()
-    if len(found) > max_members:
-        raise ValueError(f"{len(found)} members exceed the limit of {max_members}")
-    if not found:
-        return rows.limit(0).select(F.lit(0).alias("shard"), "day", F.lit(0.0).alias("predicted"))
-    fan = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(int(m["shard"])).alias("shard"),
-                    (F.lit(float(m["intercept"])) + dot(F.col("features"), F.array(*[F.lit(float(c)) for c in m["coef"]]))).alias(
-                        "predicted"
-                    ),
-                )
-                for m in found
-            ]
-        )
-    )
-    return rows.select("day", fan.alias("m")).select(F.col("m.shard").alias("shard"), "day", F.col("m.predicted").alias("predicted"))
+    The shards are listed on each row, which then joins its members' models."""
+    shards = F.array(*[F.lit(r["shard"]) for r in members.select("shard").distinct().collect()]).cast("array<int>")
+    asked = rows.select("day", "features", F.explode(shards).alias("shard")).join(members, "shard")
+    return asked.select("shard", "day", (F.col("intercept") + dot(F.col("features"), F.col("coef"))).alias("predicted"))
 
 
 def average_predictions(member_rows: DataFrame, keys: list[str] | tuple = ()) -> DataFrame:

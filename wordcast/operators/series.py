@@ -12,6 +12,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordcast.session import materialize
+
 NATIONAL = "ALL"
 
 
@@ -116,6 +118,7 @@ def split_by_fraction(rows: DataFrame, keys: list[str] | tuple = (), train_fract
         counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
         placed = positions(rows, keys).join(counted, keys, "inner")
     else:
+        rows = materialize(rows)  # one row per day; else counting it would build it twice
         placed = positions(rows, keys).withColumn("_n", F.lit(rows.count()))
     cut = train_count(F.col("_n"), train_fraction)
     return placed.withColumn("split", F.when(F.col("step") < cut, F.lit("train")).otherwise(F.lit("test"))).drop(

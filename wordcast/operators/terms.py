@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordcast.session import broadcast_if_small
 
 
 def term_totals(clean_counts: DataFrame) -> DataFrame:
@@ -19,9 +18,8 @@ def daily_term_totals(clean_counts: DataFrame) -> DataFrame:
 
 
 def restrict_to_list(counts: DataFrame, words: DataFrame) -> DataFrame:
-    """Counts of the listed words only, with the word's ``idx``; a broadcast equi-join placed before any
-    aggregate that follows."""
-    return counts.join(broadcast_if_small(words.select("term", "idx")), "term", "inner")
+    """Counts of the listed words only, with the word's ``idx``."""
+    return counts.join(words.select("term", "idx"), "term", "inner")
 
 
 def top_terms(totals: DataFrame, n: int) -> DataFrame:
@@ -37,22 +35,30 @@ def daily_vectors(daily_totals: DataFrame, words: DataFrame, length: int) -> Dat
     """``(day, features)``: per day, the listed words' counts at their ``idx`` (0 when absent).
 
     Only days where some listed word has a count get a row. ``length`` is the list length."""
+    return _dense(_cells_by_day(daily_totals, words), length)
+
+
+def vectors_of_days(days: DataFrame, daily_totals: DataFrame, words: DataFrame, length: int) -> DataFrame:
+    """``(day, features)`` as :func:`daily_vectors`, but for every row of ``days (day)``; zeros where no listed word
+    has a count."""
+    return _dense(days.join(_cells_by_day(daily_totals, words), "day", "left"), length)
+
+
+def _cells_by_day(daily_totals: DataFrame, words: DataFrame) -> DataFrame:
     cells = restrict_to_list(daily_totals, words)
-    per_day = cells.groupBy("day").agg(F.map_from_entries(F.collect_list(F.struct("idx", "n"))).alias("m"))
-    zero = F.lit(0).cast("bigint")
-    return per_day.select(
-        "day",
-        F.transform(F.sequence(F.lit(0), F.lit(length - 1)), lambda i: F.coalesce(F.col("m")[i], zero)).alias(
-            "features"
-        ),
-    )
+    return cells.groupBy("day").agg(F.map_from_entries(F.collect_list(F.struct("idx", "n"))).alias("cells"))
+
+
+def _dense(rows: DataFrame, length: int) -> DataFrame:
+    count = lambda i: F.coalesce(F.col("cells")[i], F.lit(0).cast("bigint"))
+    return rows.select("day", F.transform(F.sequence(F.lit(0), F.lit(length - 1)), count).alias("features"))
 
 
 def vocabulary_coverage(term_lists: DataFrame, post_counts: DataFrame, totals: DataFrame) -> DataFrame:
     """``(list_name, idx, term, in_posts, in_counts)`` for every supplied list row; 0 where a word never occurs.
 
-    The corpora are restricted to listed words (broadcast join) before they are summed."""
-    listed = broadcast_if_small(term_lists.select("term").distinct())
+    Pass corpora that hold the listed words only; they are summed per word here."""
+    listed = term_lists.select("term").distinct()
     in_posts = post_counts.join(listed, "term", "inner").groupBy("term").agg(F.sum("n").alias("in_posts"))
     in_counts = totals.join(listed, "term", "inner").select("term", F.col("n").alias("in_counts"))
     zero = F.lit(0).cast("bigint")

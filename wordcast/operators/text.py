@@ -2,7 +2,7 @@
 
 The working form is the long table of token occurrences; every count is a keyed ``groupBy`` with
 map-side partial aggregation, so a hot word or a heavy day is combined before the shuffle. Stop words
-are removed with a broadcast anti-join after their size is checked.
+are removed with an anti-join, which Spark broadcasts while they are few.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordcast.functions.text import DELIMITER, EDGE_PATTERN, normalize_token, split_pieces
-from wordcast.session import broadcast_if_small
 
 
 def tokens(posts: DataFrame, keep: list[str], delimiter: str = DELIMITER, edge_pattern: str = EDGE_PATTERN) -> DataFrame:
@@ -33,7 +32,7 @@ def post_tokens(latest_posts: DataFrame) -> DataFrame:
 def counted_terms(token_rows: DataFrame, stop_words: DataFrame, min_len: int) -> DataFrame:
     """Tokens of at least ``min_len`` code points that are not stop words, renamed ``term``."""
     kept = token_rows.where(F.length("token") >= min_len).withColumnRenamed("token", "term")
-    return kept.join(broadcast_if_small(stop_words), "term", "left_anti")
+    return kept.join(stop_words, "term", "left_anti")
 
 
 def word_counts(latest_posts: DataFrame, stop_words: DataFrame, min_len: int = 3) -> DataFrame:
@@ -42,9 +41,14 @@ def word_counts(latest_posts: DataFrame, stop_words: DataFrame, min_len: int = 3
     return terms.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
 
 
-def daily_word_counts(clean_posts: DataFrame, stop_words: DataFrame, min_len: int = 2) -> DataFrame:
-    """``(day, term, n)``: occurrences of each word per posting day over dated posts."""
+def daily_word_counts(clean_posts: DataFrame, stop_words: DataFrame, min_len: int = 2,
+                      words: DataFrame | None = None) -> DataFrame:
+    """``(day, term, n)``: occurrences of each word per posting day over dated posts.
+
+    With ``words (term)`` only those are counted; the others go before anything is shuffled."""
     terms = counted_terms(tokens(clean_posts, ["day"]), stop_words, min_len)
+    if words is not None:
+        terms = terms.join(words.select("term"), "term", "left_semi")
     return terms.groupBy("day", "term").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -9,6 +9,7 @@ from wordcast.functions.sampling import md5_keep
 from wordcast.operators import selection, terms, text
 from wordcast.operators.series import cutoff_days, labelled_days, next_day_labels
 from wordcast.plans.inputs import SEED, Inputs
+from wordcast.session import materialize
 from wordcast.sources.sinks import write_report, write_vocabulary
 
 
@@ -25,7 +26,7 @@ def daily_term_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def list_vectors(inp: Inputs, list_name: str = "selected") -> DataFrame:
     """``(day, features)`` over a supplied list, for days where some listed word has a count."""
     words = inp.word_list(list_name)
-    return terms.daily_vectors(terms.daily_term_totals(inp.clean_counts), words, words.count())
+    return terms.daily_vectors(terms.daily_term_totals(inp.listed_counts(words)), words, words.count())
 
 
 def daily_vectors(spark: SparkSession, tables_dir: str, list_name: str = "selected") -> DataFrame:
@@ -55,63 +56,69 @@ def vocabulary_from_counts(spark: SparkSession, tables_dir: str, n: int = 5000,
 def vocabulary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each supplied list word's occurrences in the post counts and in the pre-counted totals."""
     inp = Inputs(spark, tables_dir)
-    post_counts = text.daily_word_counts(inp.clean_posts, inp.stop_words, min_len=2)
-    return terms.vocabulary_coverage(inp.raw("term_lists").dropDuplicates(["list_name", "idx"]), post_counts,
-                                     terms.term_totals(inp.clean_counts))
+    lists = inp.raw("term_lists").dropDuplicates(["list_name", "idx"])
+    words = lists.select("term").distinct()
+    post_counts = text.daily_word_counts(inp.clean_posts, inp.stop_words, 2, words)
+    return terms.vocabulary_coverage(lists, post_counts, terms.term_totals(inp.listed_counts(words)))
 
 
-def _count_days(clean_counts: DataFrame) -> DataFrame:
-    return clean_counts.select("day").distinct()
+def scored_days(inp: Inputs, days: DataFrame) -> DataFrame:
+    """``(day, value, y)``: the days that word scores use, written once. One row per day, so it stays small."""
+    labels = labelled_days(inp.national).select("day", "value", F.col("label").alias("y"))
+    return materialize(labels.join(days, "day", "left_semi"))
 
 
-def _national_labels(inp: Inputs) -> DataFrame:
-    return labelled_days(inp.national).select("day", "value", F.col("label").alias("y"))
+def _cells(inp: Inputs) -> DataFrame:
+    daily = terms.daily_term_totals(inp.listed_counts(inp.word_list("candidates")))
+    return daily.select("day", "term", F.col("n").alias("x"))
 
 
 def term_f_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """F-score of every candidate word's daily count against the next day's national value."""
     inp = Inputs(spark, tables_dir)
-    daily = terms.daily_term_totals(inp.clean_counts)
-    labels = _national_labels(inp).join(_count_days(inp.clean_counts), "day", "inner")
-    cells = daily.select("day", "term", F.col("n").alias("x"))
-    return selection.f_scores(cells, labels.select("day", "y"), inp.word_list("candidates"))
+    labels = scored_days(inp, inp.count_days).select("day", "y")
+    return selection.f_scores(_cells(inp), labels, inp.word_list("candidates"))
 
 
 def covariate_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """F-score of today's national value against tomorrow's, on the word-scoring days."""
     inp = Inputs(spark, tables_dir)
-    labels = _national_labels(inp).join(_count_days(inp.clean_counts), "day", "inner")
-    return selection.covariate_score(labels.select(F.col("value").alias("x"), "y"))
+    return selection.covariate_score(scored_days(inp, inp.count_days).select(F.col("value").alias("x"), "y"))
 
 
 def term_f_scores_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """F-score of every candidate word against each region's next-day value, in one job."""
     inp = Inputs(spark, tables_dir)
-    daily = terms.daily_term_totals(inp.clean_counts)
     labels = (
         next_day_labels(inp.series)
         .where(F.col("label").isNotNull())
-        .join(_count_days(inp.clean_counts), "day", "inner")
+        .join(inp.count_days, "day", "left_semi")
         .select("state", "day", F.col("label").alias("y"))
     )
-    cells = daily.select("day", "term", F.col("n").alias("x"))
-    return selection.f_scores(cells, labels, inp.word_list("candidates"), keys=["state"])
+    regions = inp.series.select("state")
+    return selection.f_scores(_cells(inp), materialize(labels), inp.word_list("candidates"), ["state"], regions)
 
 
-def thresholded_selection(inp: Inputs, rows: DataFrame, n: int = 100, min_count: int = 5,
-                          before=None) -> dict[str, DataFrame]:
-    """Word selection over clean (possibly sampled) rows.
+def thresholded_selection(inp: Inputs, fraction: float = 1.0, seed: int = SEED, n: int = 100, min_count: int = 5,
+                          before=None, candidates: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Word selection over the clean rows or a sample of them.
 
-    Per day the counts are summed per word and a word below ``min_count`` that day is dropped; every day
-    of ``rows`` stays scored (as zeros) if it has a label. ``before`` limits scored days to those before a
-    day. Returns the ``selected`` list, all candidate ``scores`` and the ``covariate`` score."""
-    daily = terms.daily_term_totals(rows)
-    kept = text.drop_rare_terms(daily, min_count)
-    labels = _national_labels(inp).join(rows.select("day").distinct(), "day", "inner")
+    Per day the counts are summed per word and a word below ``min_count`` that day is dropped; every day with a row in
+    the sample stays scored (as zeros) if it has a label. ``before`` limits scored days to those before a day. The
+    table is read once for its days and once for the candidates' counts. Returns the ``selected`` list, all candidate
+    ``scores`` and the ``covariate`` score."""
+    candidates = inp.word_list("candidates") if candidates is None else candidates
+
+    def sample(rows: DataFrame) -> DataFrame:
+        return sampled_counts(rows, seed, fraction) if fraction < 1 else rows
+
+    days = inp.count_days if fraction == 1 else sample(inp.valid_counts).select("day").distinct()
+    labels = scored_days(inp, days)
     if before is not None:
         labels = labels.where(F.col("day") < F.lit(before).cast("date"))
+    kept = text.drop_rare_terms(terms.daily_term_totals(sample(inp.listed_counts(candidates))), min_count)
     cells = kept.select("day", "term", F.col("n").alias("x"))
-    scores = selection.f_scores(cells, labels.select("day", "y"), inp.word_list("candidates"))
+    scores = selection.f_scores(cells, labels.select("day", "y"), candidates)
     return {
         "selected": selection.select_terms(scores, n),
         "scores": scores,
@@ -126,7 +133,7 @@ def select_predictive_terms(spark: SparkSession, tables_dir: str, n: int = 100,
     With ``out_dir`` the list is saved (replacing the previous one) beside the candidate scores and the
     covariate score."""
     inp = Inputs(spark, tables_dir)
-    result = thresholded_selection(inp, sampled_counts(inp.clean_counts, seed, fraction), n)
+    result = thresholded_selection(inp, fraction, seed, n)
     if out_dir:
         write_vocabulary(result["selected"], f"{out_dir}/selected")
         write_report({"candidate_scores": result["scores"], "covariate_score": result["covariate"]}, out_dir)
@@ -139,7 +146,7 @@ def selection_before_cutoff(inp: Inputs, n: int = 100) -> DataFrame:
 
     cutoff = cutoff_days(national_split(inp)).first()
     before = cutoff["cutoff"] if cutoff is not None else None
-    return thresholded_selection(inp, inp.clean_counts, n, before=before)["selected"]
+    return thresholded_selection(inp, n=n, before=before)["selected"]
 
 
 def select_terms_before_cutoff(spark: SparkSession, tables_dir: str, n: int = 100, out_dir: str | None = None) -> DataFrame:

@@ -37,7 +37,7 @@ def examples_from(vectors: DataFrame, values: DataFrame, start: str | None = FLO
 
 def selected_vectors(inp: Inputs, words: DataFrame | None = None) -> DataFrame:
     words = inp.word_list("selected") if words is None else words
-    return terms.daily_vectors(terms.daily_term_totals(inp.clean_counts), words, words.count())
+    return terms.daily_vectors(terms.daily_term_totals(inp.listed_counts(words)), words, words.count())
 
 
 def national_examples(inp: Inputs, words: DataFrame | None = None) -> DataFrame:
@@ -182,7 +182,7 @@ def vocabulary_size_sweep(spark: SparkSession, tables_dir: str, sizes=(10, 25, 5
     """Accuracy of the linear job using only the first m selected words, for each m, as one keyed job."""
     inp = Inputs(spark, tables_dir)
     words = inp.word_list("selected")
-    cells = terms.restrict_to_list(terms.daily_term_totals(inp.clean_counts), words)
+    cells = terms.restrict_to_list(terms.daily_term_totals(inp.listed_counts(words)), words)
     ms = F.explode(F.array(*[F.lit(int(m)) for m in sizes])).alias("m")
     per_m = cells.select(ms, "day", "idx", "n").where(F.col("idx") < F.col("m"))
     vectors = per_m.groupBy("m", "day").agg(F.map_from_entries(F.collect_list(F.struct("idx", "n"))).alias("cells"))
@@ -210,17 +210,9 @@ def text_examples(inp: Inputs, m: int = 50, seed: int = SEED, fraction: float =
     """The raw-text modelling table: daily frequent-word counts of the first ``m`` selected words over
     sampled posts (all-zero days kept), national labels, fixed-date split, no date floor."""
     posts = sampled_posts(inp.clean_posts, seed, fraction)
-    counts = text.drop_rare_terms(text.daily_word_counts(posts, inp.stop_words, min_len=2), min_count)
     words = inp.word_list("selected").where(F.col("idx") < m)
-    cells = terms.restrict_to_list(counts, words)
-    bags = cells.groupBy("day").agg(F.map_from_entries(F.collect_list(F.struct("idx", "n"))).alias("cells"))
-    days = text.posting_days(posts).join(bags, "day", "left")
-    vectors = days.select(
-        "day",
-        F.transform(F.sequence(F.lit(0), F.lit(m - 1)), lambda i: F.coalesce(F.col("cells")[i], F.lit(0).cast("bigint"))).alias(
-            "features"
-        ),
-    )
+    counts = text.drop_rare_terms(text.daily_word_counts(posts, inp.stop_words, 2, words), min_count)
+    vectors = terms.vectors_of_days(text.posting_days(posts), counts, words, m)
     labelled = series.labelled_days(inp.national)
     rows = vectors.join(labelled, "day", "inner").select(
         "day", as_features(F.col("features")).alias("features"), "value", "label"

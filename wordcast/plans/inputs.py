@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordcast.operators.series import national_series
 from wordcast.sources import ingest, readers
@@ -51,6 +52,21 @@ class Inputs:
     def clean_counts(self) -> DataFrame:
         return self.term_counts.clean
 
+    def listed_counts(self, words: DataFrame) -> DataFrame:
+        """Clean pre-counted rows of the listed words only; other rows go before anything is shuffled."""
+        listed = words.select(F.col("term").alias("word1"))
+        return ingest.clean_term_counts(self.raw("term_counts").join(listed, "word1", "left_semi")).clean
+
+    @cached_property
+    def count_days(self) -> DataFrame:
+        """The days that have pre-counted words, listed or not."""
+        return self.valid_counts.select("day").distinct()
+
+    @property
+    def valid_counts(self) -> DataFrame:
+        """Clean pre-counted rows in which exact repeats still stand."""
+        return self.term_counts.valid
+
     @cached_property
     def daily_cases(self) -> ingest.Ingested:
         return ingest.clean_daily_cases(self.raw("daily_cases"))

@@ -9,7 +9,7 @@ from wordcast.functions.sampling import md5_keep
 from wordcast.operators import selection, terms, text
 from wordcast.operators.series import labelled_days
 from wordcast.plans.inputs import POST_SPAN, SEED, Inputs
-from wordcast.session import materialize
+from wordcast.session import materialize, stored
 from wordcast.sources.sinks import write_report, write_vocabulary
 
 
@@ -90,12 +90,13 @@ def predictive_words_from_posts(spark: SparkSession, tables_dir: str, n_terms: i
     Scored days are posting days with a label; no date floor and no count threshold."""
     inp = Inputs(spark, tables_dir)
     # Counted once and reused by the ranking and the scoring, instead of tokenizing every post twice.
-    counts = materialize(_daily_counts(inp))
+    counts = stored(_daily_counts(inp), "post-word-counts")
     totals = counts.groupBy("term").agg(F.sum("n").alias("total"))
     top = terms.top_terms(totals.withColumnRenamed("total", "n"), n_terms).select("term", F.col("n").alias("total"))
+    top = materialize(top)
     labels = labelled_days(inp.national).join(text.posting_days(inp.clean_posts), "day", "inner").select(
         "day", F.col("label").alias("y")
     )
-    cells = counts.select("day", "term", F.col("n").alias("x"))
-    scores = selection.f_scores(cells, labels, top.select("term"))
+    cells = counts.join(top.select("term"), "term", "left_semi").select("day", "term", F.col("n").alias("x"))
+    scores = selection.f_scores(cells, materialize(labels), top.select("term"))
     return top.join(scores, "term", "inner").select("term", "total", "f_value", "p_value")

@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder and size-checked broadcasts."""
+"""Session helpers: the shared work folder and tables kept in it."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -32,15 +31,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; above ``max_rows`` it stays a shuffle side.
-
-    Use this for list-like inputs (stop words, vocabularies) whose size is not known from the plan.
-    Derived tables are left to adaptive execution, which broadcasts on measured shuffle sizes.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the written copy.
 

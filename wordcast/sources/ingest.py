@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from wordcast.functions.dates import day_from_yyyymmdd, parse_post_time, parse_term_day
 
 # A count is one or more ASCII digits, optionally padded with spaces.
-COUNT_PATTERN = r"^ *[0-9]+ *$"
+COUNT_PATTERN = r"^ *[0-9]+ *\z"
 
 
 class Ingested(NamedTuple):
     clean: DataFrame
     quarantine: DataFrame
+    #: The clean rows of pre-counted files before exact repeats are put together; for what needs no counts.
+    valid: DataFrame | None = None
 
 
 def latest_copy(df: DataFrame, key: list[str], order_col: str) -> DataFrame:
@@ -69,13 +71,10 @@ def clean_term_counts(term_counts: DataFrame) -> Ingested:
         .when(day.isNull(), F.lit("bad_date"))
     )
     tagged = term_counts.withColumn("reason", reason)
-    clean = (
-        tagged.where(F.col("reason").isNull())
-        .select("batch_id", F.col("word1").alias("term"), n_value.alias("n"), day.alias("day"))
-        .distinct()
+    valid = tagged.where(F.col("reason").isNull()).select(
+        "batch_id", F.col("word1").alias("term"), n_value.alias("n"), day.alias("day")
     )
-    quarantine = tagged.where(F.col("reason").isNotNull())
-    return Ingested(clean, quarantine)
+    return Ingested(valid.distinct(), tagged.where(F.col("reason").isNotNull()), valid)
 
 
 def clean_daily_cases(daily_cases: DataFrame) -> Ingested:
@@ -103,8 +102,10 @@ def clean_daily_cases(daily_cases: DataFrame) -> Ingested:
 def write_ingested(result: Ingested, out_dir: str, partition_col: str = "day") -> None:
     """Write clean rows partitioned by ``partition_col`` (replacing only the partitions written) and the
     quarantine rows beside them."""
+    # A day goes to a few tasks rather than one from each, so that it has a few files.
+    dealt = result.clean.withColumn("part", F.pmod(F.xxhash64(*result.clean.columns), F.lit(4)))
     (
-        result.clean.write.mode("overwrite")
+        dealt.repartition(partition_col, "part").drop("part").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(f"{out_dir}/clean")

@@ -1,52 +1,32 @@
-"""Next-day forecasts scored as each day's posts close, from a linear ensemble trained beforehand.
+"""Next-day forecasts kept up to date as posts and case figures arrive, from a linear ensemble trained beforehand.
 
-Training (batch): the daily post counts of a supplied word list plus today's national value are the
-features, tomorrow's value the label; the sharded minimum-norm members are averaged into one linear model
-and saved.
-
-Scoring (stream): posts arrive in collection order. Each dated post counts once per post_id; the listed
-words are counted per posting day in event-time windows of one day, and a day's counts are emitted once
-the watermark (posting time minus ``lateness``) passes the day's end. The sink builds the day's feature
-vector, joins today's national value and writes the forecast for tomorrow, replacing the day's partition
-so a replayed micro-batch gives the same rows. Posts later than ``lateness`` miss their day's forecast;
-the exact daily counts remain the job of the daily word count table.
-"""
+The stream maintains the daily counts of the listed words, as the streamed word count does for all words. After each
+micro-batch every posting day that has a case figure is scored from them: late posts change the forecast of their day,
+and a day whose figure isn't published yet waits for it."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordcast.operators import linear, series, terms, text
-from wordcast.session import broadcast_if_small
-from wordcast.streaming.word_counts import MIN_LEN, parse_posts
+from wordcast.streaming.tables import BatchTable, newest, summed
+from wordcast.streaming.word_counts import MIN_LEN, post_changes, signed_counts, start
 
 SHARDS = 4
-
-
-def event_time(posted_at: Column) -> Column:
-    """The wall-clock post time as an instant on the UTC axis, so one-day windows are the posting days
-    whatever the session time zone."""
-    seconds = (
-        F.unix_date(F.to_date(posted_at)).cast("bigint") * 86400
-        + F.hour(posted_at) * 3600 + F.minute(posted_at) * 60 + F.second(posted_at)
-    )
-    return F.timestamp_seconds(seconds)
-
-
-def window_day(window_start: Column) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(window_start) / 86400).cast("int"))
+#: A posting day has a row with a null term that counts its posts.
+COUNTS = "day date, term string, n bigint"
+FORECASTS = "day date, target_day date, value double, members int, predicted double, scored bigint"
 
 
 def with_value(vectors: DataFrame, national: DataFrame) -> DataFrame:
     """``(day, features, value)``: listed counts followed by today's value, for days that have one."""
-    return vectors.join(national, "day", "inner").select(
-        "day",
-        F.concat(F.transform("features", lambda x: x.cast("double")), F.array(F.col("value").cast("double"))).alias(
-            "features"
-        ),
-        "value",
+    value = F.col("value").cast("double")
+    return vectors.join(national, "day").select(
+        "day", F.concat(F.col("features").cast("array<double>"), F.array(value)).alias("features"), value.alias("value")
     )
 
 
@@ -56,58 +36,41 @@ def fit_post_model(clean_posts: DataFrame, stop_words: DataFrame, words: DataFra
     chronologically first ``train_fraction`` of labelled days."""
     counts = text.daily_word_counts(clean_posts, stop_words, min_len=MIN_LEN)
     vectors = terms.daily_vectors(counts, words, words.count())
-    rows = series.labelled_days(national).join(vectors, "day", "inner").select(
-        "day",
-        F.concat(F.transform("features", lambda x: x.cast("double")), F.array(F.col("value"))).alias("features"),
-        "label",
-    )
+    labels = series.labelled_days(national).select("day", "label")
+    rows = with_value(vectors, national).join(labels, "day")
     train = linear.assign_shards(series.split_by_fraction(rows, [], train_fraction).where("split = 'train'"), k)
     return linear.mean_model(linear.fit_linear(train, ["shard"]))
 
 
-def start_forecast_stream(posts_stream: DataFrame, stop_words: DataFrame, words: DataFrame, national: DataFrame,
-                          model: DataFrame, root: str, checkpoint: str, lateness: str = "2 days",
+def score_days(counts: DataFrame, words: DataFrame, national: DataFrame, model: DataFrame) -> DataFrame:
+    """``(day, target_day, value, members, predicted)`` for every posting day of ``counts`` that has a case figure.
+
+    ``counts`` is ``(day, term, n)`` with a row of null term for each posting day, so that days without a listed word
+    are scored too."""
+    vectors = terms.vectors_of_days(counts.select("day").distinct(), counts, words, words.count())
+    scored = linear.score_mean_model(with_value(vectors, national), model)
+    return scored.select("day", F.date_add("day", 1).alias("target_day"), "value", "members", "predicted")
+
+
+def forecast_table(spark: SparkSession, root: str) -> BatchTable:
+    """The latest forecast of each day, with the number of the micro-batch that scored it."""
+    return BatchTable(spark, f"{root.rstrip('/')}/forecasts", FORECASTS, newest("scored", "day"))
+
+
+def start_forecast_stream(posts_stream: DataFrame, stop_words: DataFrame, words: DataFrame,
+                          national: Callable[[], DataFrame], model: DataFrame, root: str, checkpoint: str,
                           available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
-    """Start scoring: forecasts land in ``<root>/forecasts`` as ``(day, target_day, value, members,
-    predicted)``, partitioned by day."""
-    listed = broadcast_if_small(words.select("term", "idx"))
-    length = words.count()
-    out = f"{root.rstrip('/')}/forecasts"
-
-    timed = (
-        parse_posts(posts_stream)
-        .where(F.col("posted_at").isNotNull())
-        .withColumn("event_ts", event_time(F.col("posted_at")))
-        .withWatermark("event_ts", lateness)
-        .dropDuplicatesWithinWatermark(["post_id"])
-    )
-    token_rows = text.counted_terms(
-        text.tokens(timed.select("event_ts", "text"), ["event_ts"]), stop_words, MIN_LEN
-    ).join(listed, "term", "inner")
-    closed = token_rows.groupBy(F.window("event_ts", "1 day").alias("w"), "idx").agg(F.count(F.lit(1)).alias("n"))
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        cells = batch.select(window_day(F.col("w.start")).alias("day"), "idx", "n")
-        vectors = cells.groupBy("day").agg(F.map_from_entries(F.collect_list(F.struct("idx", "n"))).alias("m")).select(
-            "day",
-            F.transform(F.sequence(F.lit(0), F.lit(length - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0))).alias(
-                "features"
-            ),
-        )
-        rows = with_value(vectors, national)
-        scored = linear.score_mean_model(rows, model).select(
-            "day", F.date_add("day", 1).alias("target_day"), "value", "members", "predicted"
-        )
-        (
-            scored.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(out)
-        )
-
-    writer = closed.writeStream.outputMode("append").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    """Start scoring; :func:`forecast_table` reads the result. ``national`` gives the case figures as they are at the
+    time of each micro-batch."""
+    spark = posts_stream.sparkSession
+    counts = BatchTable(spark, f"{root.rstrip('/')}/counts", COUNTS, summed("day", "term"))
+    forecasts = forecast_table(spark, root)
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        listed = signed_counts(batch, stop_words, words)
+        posts = batch.groupBy("day").agg(F.sum("sign").cast("bigint").alias("n"))
+        counts.add(listed.unionByName(posts.select("day", F.lit(None).cast("string").alias("term"), "n")), batch_id)
+        scored = score_days(counts.rows(), words, national(), model)
+        forecasts.add(scored.withColumn("scored", F.lit(batch_id).cast("bigint")), batch_id)
+
+    return start(post_changes(posts_stream), score, checkpoint, available_now, processing_time)

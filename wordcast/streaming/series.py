@@ -1,9 +1,7 @@
 """The current daily series kept up to date as figures are published and revised.
 
-A publication replaces the stored figure of its (state, day) only when its lastModified is strictly later,
-so late-arriving older revisions and repeated deliveries change nothing. The stored table is partitioned by
-day and each merge rewrites only the days it carries.
-"""
+A newer publication replaces an older one of the same region and day. Publications that come late or twice change
+nothing."""
 
 from __future__ import annotations
 
@@ -11,18 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordcast.sources import schemas
-from wordcast.sources.ingest import clean_daily_cases
 from wordcast.functions.dates import day_from_yyyymmdd
-from wordcast.streaming.tables import LatestRowTable
+from wordcast.sources import schemas
+from wordcast.streaming.tables import BatchTable, newest
+from wordcast.streaming.word_counts import start
 
-SERIES_COLUMNS = ["state", "day", "value", "positive", "tests", "deaths", "hospitalized", "last_modified"]
-KEY = ["state", "day"]
+SERIES = (
+    "state string, day date, value bigint, positive bigint, tests bigint, deaths bigint, hospitalized bigint, "
+    "last_modified timestamp_ntz"
+)
 
 
 def series_rows(raw: DataFrame) -> DataFrame:
-    """Publication rows in the columns of the current series, with a real calendar day; not yet reduced."""
-    return raw.select(
+    """The latest publication of each region and day in ``raw``, with the columns of the current series."""
+    rows = raw.select(
         "state",
         day_from_yyyymmdd(F.col("date")).alias("day"),
         F.col("positiveIncrease").alias("value"),
@@ -31,61 +31,34 @@ def series_rows(raw: DataFrame) -> DataFrame:
         F.col("deathIncrease").alias("deaths"),
         F.col("hospitalizedCurrently").alias("hospitalized"),
         F.col("lastModified").cast("timestamp_ntz").alias("last_modified"),
-    ).where(F.col("day").isNotNull())
+    )
+    return newest("last_modified", "state", "day")(rows.where(F.col("day").isNotNull()))
 
 
 class SeriesRevisions:
-    """The current series under ``root``, merged from publication batches in order."""
+    """The current series under ``root``, merged from batches of publications with rising ids."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table_store = LatestRowTable(spark, root, KEY, "last_modified", "day")
+        self.stored = BatchTable(spark, root, SERIES, newest("last_modified", "state", "day"))
 
     def last_applied(self) -> int:
-        return self.table_store.log.last()
-
-    def initial_load(self, raw: DataFrame, batch_id: int = 0) -> None:
-        """Start the table from publications already known, reduced to the latest per (state, day)."""
-        self.table_store.merge(clean_daily_cases(raw).clean.select(*SERIES_COLUMNS), batch_id,
-                               types={"day": "date"})
+        return self.stored.last()
 
     def merge(self, raw_batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch of raw publications; idempotent per ``batch_id``."""
-        self.table_store.merge(series_rows(raw_batch), batch_id, types={"day": "date"})
+        """Merge one batch of raw publications; applying it again changes nothing."""
+        self.stored.add(series_rows(raw_batch), batch_id)
 
     def table(self) -> DataFrame:
-        return self.table_store.table(SERIES_COLUMNS, types={"day": "date"})
+        return self.stored.rows()
 
 
-def read_publications_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+def read_publications_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1000) -> DataFrame:
     """Publication files arriving in ``folder`` as a stream with the declared schema."""
     return spark.readStream.schema(schemas.DAILY_CASES).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
 
 
 def start_series_stream(publications: DataFrame, root: str, checkpoint: str, available_now: bool = False,
                         processing_time: str | None = None) -> StreamingQuery:
-    """Start the streaming upsert of the current series into the table under ``root``.
-
-    The streaming aggregate keeps the latest publication per (state, day) in checkpointed state (one row
-    per key, bounded by regions times days) and emits the keys a micro-batch changed; the sink merges them
-    into the day partitions they belong to."""
-    spark = publications.sparkSession
-    store = LatestRowTable(spark, root, KEY, "last_modified", "day")
-    rows = series_rows(publications)
-    values = [c for c in SERIES_COLUMNS if c not in KEY]
-    latest = rows.groupBy(*KEY).agg(F.max_by(F.struct(*values), F.col("last_modified")).alias("r")).select(*KEY, "r.*")
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, batch_id, types={"day": "date"})
-
-    writer = (
-        latest.writeStream.outputMode("update").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-def stored_series(spark: SparkSession, root: str) -> DataFrame:
-    return LatestRowTable(spark, root, KEY, "last_modified", "day").table(SERIES_COLUMNS, types={"day": "date"})
+    """Start merging a stream of publications into the series that ``SeriesRevisions(spark, root)`` reads."""
+    job = SeriesRevisions(publications.sparkSession, root)
+    return start(publications, job.merge, checkpoint, available_now, processing_time)
