@@ -94,6 +94,7 @@ def _solve(keys: list[str], rcond: float):
             s = r[1:, 1 : p + 1]
             z = r[1:, p + 1]
             coef = np.linalg.pinv(s, rcond=rcond) @ z
+            coef[~s.any(axis=0)] = 0.0  # a feature that never varies has no part in the fit
         intercept = float(means[p] - means[:p] @ coef)
         row = {k: pdf[k].iloc[0] for k in keys}
         row.update(n_rows=n, intercept=intercept, coef=coef.tolist())

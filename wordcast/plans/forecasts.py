@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcast.operators import baseline, ensembles, evaluation, linear, series, terms, text
-from wordcast.plans.counts import selection_before_cutoff
+from wordcast.operators.scalars import attach
+from wordcast.plans.counts import selection_before_cutoff, thresholded_selection
 from wordcast.plans.inputs import FLOOR, SEED, TEXT_CUTOFF, Inputs
 from wordcast.plans.series import labelled_from, report_tables
 from wordcast.plans.words import sampled_posts
 from wordcast.session import fresh_dir, materialize
-from wordcast.sources.sinks import write_partitions, write_report, write_vocabulary
+from wordcast.sources.sinks import read_vocabulary, write_partitions, write_report, write_vocabulary
 
 SHARDS = 4
 
@@ -45,6 +47,17 @@ def national_examples(inp: Inputs, words: DataFrame | None = None) -> DataFrame:
     return materialize(examples_from(selected_vectors(inp, words), inp.national))
 
 
+def examples_and_recent_days(inp: Inputs) -> tuple[DataFrame, DataFrame]:
+    """The modelling table, and ``(day, features)`` for every day from its cutoff on that has a value, labelled or not."""
+    vectors = materialize(selected_vectors(inp))
+    ex = materialize(examples_from(vectors, inp.national))
+    days = vectors.join(inp.national, "day")
+    cutoff = series.cutoff_days(ex).first()
+    if cutoff is not None:
+        days = days.where(F.col("day") >= F.lit(cutoff["cutoff"]))
+    return ex, days.select("day", as_features(F.col("features"), F.col("value")).alias("features"))
+
+
 def training_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Selected word counts plus today's value as features, tomorrow's value as label, with the split."""
     ex = examples_from(selected_vectors(Inputs(spark, tables_dir)), Inputs(spark, tables_dir).national)
@@ -107,18 +120,55 @@ def linear_forecast(spark: SparkSession, tables_dir: str, k: int = SHARDS, out_d
     return forecast
 
 
+def forecast_from_post_counts(spark: SparkSession, tables_dir: str, k: int = SHARDS, out_dir: str | None = None) -> DataFrame:
+    """The linear job with the words counted in the posts themselves.
+
+    With ``out_dir`` it also writes the fitted members, for scoring posts as they come, and the reports."""
+    inp = Inputs(spark, tables_dir)
+    words = inp.word_list("selected")
+    counts = text.daily_word_counts(inp.clean_posts, inp.stop_words, 2, words)
+    ex = materialize(examples_from(terms.daily_vectors(counts, words, words.count()), inp.national))
+    forecast = linear_forecast_of(ex, k)
+    if out_dir:
+        shards = linear.shard_sizes(sharded_train(ex, k))
+        write_report(report_tables(forecast, ex) | {"shard_sizes": shards, "members": linear_members(ex, k)}, out_dir)
+    return forecast
+
+
+def forecast_contributions(spark: SparkSession, tables_dir: str, k: int = SHARDS) -> DataFrame:
+    """What every selected word, today's value and the constant part add to each test day's linear forecast.
+
+    Returns ``(day, idx, term, x, contribution)``; the value and the constant follow the words, without a term."""
+    inp = Inputs(spark, tables_dir)
+    words = inp.word_list("selected")
+    ex = national_examples(inp, words)
+    model = linear.mean_model(linear_members(ex, k))
+    parts = F.arrays_zip(
+        F.concat("features", F.array(F.lit(1.0))).alias("x"), F.concat("coef", F.array("intercept")).alias("weight")
+    )
+    rows = attach(ex.where("split = 'test'").select("day", "features"), model).select("day", F.posexplode(parts).alias("idx", "part"))
+    return rows.join(words, "idx", "left").select(
+        "day", "idx", "term", "part.x", (F.col("part.x") * F.col("part.weight")).alias("contribution")
+    )
+
+
+def full_forecast_run(spark: SparkSession, tables_dir: str, k: int = SHARDS, out_dir: str | None = None) -> DataFrame:
+    """Vocabulary, word selection and linear forecast in a row, each stage on what the one before saved."""
+    inp, root = Inputs(spark, tables_dir), out_dir or fresh_dir(spark, "forecast-run")
+    write_vocabulary(terms.top_terms(terms.term_totals(inp.clean_counts), 5000), f"{root}/vocabulary")
+    candidates = read_vocabulary(spark, f"{root}/vocabulary")
+    write_vocabulary(thresholded_selection(inp, 0.05, candidates=candidates)["selected"], f"{root}/selected")
+    ex = national_examples(inp, read_vocabulary(spark, f"{root}/selected").select("idx", "term"))
+    forecast = linear_forecast_of(ex, k)
+    write_report(report_tables(forecast, ex) | {"shard_sizes": linear.shard_sizes(sharded_train(ex, k))}, root)
+    return forecast
+
+
 def predict_next_day(spark: SparkSession, tables_dir: str, k: int = SHARDS, out_dir: str | None = None) -> DataFrame:
     """Tomorrow's forecast for every day from the cutoff on that has a national value, labelled or not.
 
     With ``out_dir`` the forecasts are written partitioned by target day, replacing earlier ones."""
-    inp = Inputs(spark, tables_dir)
-    ex = national_examples(inp)
-    cutoff = series.cutoff_days(ex).first()
-    vectors = selected_vectors(inp)
-    days = vectors.join(inp.national, "day", "inner")
-    if cutoff is not None:
-        days = days.where(F.col("day") >= F.lit(cutoff["cutoff"]))
-    rows = days.select("day", as_features(F.col("features"), F.col("value")).alias("features"))
+    ex, rows = examples_and_recent_days(Inputs(spark, tables_dir))
     model = linear.mean_model(linear_members(ex, k))
     out = linear.score_mean_model(rows, model).select("day", F.date_add("day", 1).alias("target_day"), "predicted")
     if out_dir:
@@ -273,6 +323,27 @@ def fit_forest_ensemble(spark: SparkSession, tables_dir: str, k: int = SHARDS, s
     return linear.shard_sizes(train).join(saved, "shard", "inner").select("shard", "n_rows", "trees", "nodes", "path")
 
 
+def score_saved_forests(spark: SparkSession, tables_dir: str, k: int = SHARDS, seed: int = SEED,
+                        out_dir: str | None = None) -> DataFrame:
+    """Forecasts for every recent day from a saved forest ensemble.
+
+    The forests are saved under ``out_dir`` and loaded from there; only the loaded ones score. The forecasts are written
+    beside them by target day, replacing earlier ones."""
+    root = out_dir or fresh_dir(spark, "forest-ensemble")
+    saved = fit_forest_ensemble(spark, tables_dir, k, seed, root).select("shard", "path").collect()
+    _, rows = examples_and_recent_days(Inputs(spark, tables_dir))
+    out = score_forests(rows, {r["shard"]: r["path"] for r in saved})
+    write_partitions(out, f"{root}/forecasts", "target_day")
+    return out
+
+
+def score_forests(rows: DataFrame, paths: dict[int, str]) -> DataFrame:
+    """``(day, target_day, predicted)`` for ``rows (day, features)`` from saved forests; nothing is fitted."""
+    members = ensembles.member_predictions(rows, {s: RandomForestRegressionModel.load(p) for s, p in paths.items()})
+    mean = members.groupBy("day").agg(F.avg("predicted").alias("predicted"))
+    return mean.select("day", F.date_add("day", 1).alias("target_day"), "predicted")
+
+
 def ensemble_with_learner(spark: SparkSession, tables_dir: str, learner: str = "gbt", k: int = SHARDS,
                           **params) -> DataFrame:
     """The sharded ensemble with any named MLlib regressor, member predictions averaged per test day."""

@@ -5,32 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordcast.plans.inputs import Inputs
-from wordcast.sources.ingest import write_ingested
+from wordcast.session import fresh_dir
+from wordcast.sources.ingest import Ingested, write_ingested
 
 
-def ingest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean posts: one row per post_id (latest-fetched copy) with a valid post time; text kept as is."""
-    return Inputs(spark, tables_dir).clean_posts
+def _written(spark: SparkSession, result: Ingested, out_dir: str | None) -> DataFrame:
+    """Write both tables, by default to a new shared folder, and give the clean one as written."""
+    folder = out_dir or fresh_dir(spark, "ingested")
+    write_ingested(result, folder)
+    return spark.read.schema(result.clean.schema).parquet(f"{folder}/clean").select(result.clean.columns)
 
 
-def ingest_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean pre-counted rows: strict counts, day from the file date, exact repeats once."""
-    return Inputs(spark, tables_dir).clean_counts
+def ingest_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean posts: one row per post_id (latest-fetched copy) with a valid post time; text kept as is.
 
+    Like the other two sources they are written by day to ``<out_dir>/clean``, beside ``<out_dir>/quarantine``."""
+    return _written(spark, Inputs(spark, tables_dir).posts, out_dir)
 
-def ingest_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current series: latest publication per (state, day) with a real calendar day."""
-    return Inputs(spark, tables_dir).series
 
+def ingest_term_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean pre-counted rows: strict counts, day from the file date, exact repeats once."""
+    return _written(spark, Inputs(spark, tables_dir).term_counts, out_dir)
 
-def run_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Write clean and quarantine tables of all three sources under ``out_dir``; returns their folders.
 
-    Clean rows are partitioned by day and written with dynamic partition overwrite, so a rerun replaces
-    the days it writes and never appends duplicates."""
-    inp = Inputs(spark, tables_dir)
-    written = {}
-    for name, result in (("posts", inp.posts), ("term_counts", inp.term_counts), ("daily_cases", inp.daily_cases)):
-        write_ingested(result, f"{out_dir}/{name}")
-        written[name] = f"{out_dir}/{name}"
-    return written
+def ingest_daily_series(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The current series: latest publication per (state, day) with a real calendar day."""
+    return _written(spark, Inputs(spark, tables_dir).daily_cases, out_dir)
