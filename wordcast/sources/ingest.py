@@ -102,10 +102,9 @@ def clean_daily_cases(daily_cases: DataFrame) -> Ingested:
 def write_ingested(result: Ingested, out_dir: str, partition_col: str = "day") -> None:
     """Write clean rows partitioned by ``partition_col`` (replacing only the partitions written) and the
     quarantine rows beside them."""
-    # A day goes to a few tasks rather than one from each, so that it has a few files.
-    dealt = result.clean.withColumn("part", F.pmod(F.xxhash64(*result.clean.columns), F.lit(4)))
+    # Each day has one file, or a few if it is large: Spark splits partitions that grow too big.
     (
-        dealt.repartition(partition_col, "part").drop("part").write.mode("overwrite")
+        result.clean.hint("rebalance", partition_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(f"{out_dir}/clean")
