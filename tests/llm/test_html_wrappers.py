@@ -50,6 +50,22 @@ def test_odd_pages(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<div class='content-sidebar-wrap'><main><p>story</p></main><div class='sidebar'>s</div></div>", "story"),
+        ("<div class='content has-sidebar'><p>story</p><div class='related-posts'>r</div></div>", "story"),
+        ("<article class='post has-comments'><p>story</p><div id='post-comments'>a reader's</div></article>", "story"),
+        ("<div class='share'><article><p>story</p></article></div><p>x</p>", "story"),
+        ("<p>x</p><div class='promo'><p>most of the text</p></div>", "x\nmost of the text"),
+        ("<article><p>story</p><div class='comments-area'>longer than the story</div></article>", "story"),
+        ("<article><p>story</p><ul class='share-buttons'><li>s</li></ul><p class='top-ad'>ad</p></article>", "story"),
+    ],
+)
+def test_only_parts_named_for_what_lies_beside_are_left_out(page, text):
+    assert main_text(page) == text
+
+
 def test_hosts_learn_their_template(spark):
     names = [f"story{i}" for i in range(12)]
     rows = [(i, f"http://news.example/{n}", DIVS.format(n, "")) for i, n in enumerate(names)]

@@ -52,13 +52,21 @@ ASIDE = set("head nav footer aside form menu dialog button select".split())
 ASIDE_ROLE = re.compile(r"""role\s*=\s*["']?(navigation|banner|contentinfo|complementary|search|dialog|alert)\b""", re.I)
 HIDDEN = re.compile(r"""(^|\s)hidden(\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-#: Words in class and id names that mark a part beside the article.
-ASIDE_NAME = re.compile(
-    r"(^|[\s_-])(nav|navbar|navigation|menu|sidebar|footer|masthead|breadcrumbs?|ads?|advert\w*|sponsor\w*|promo\w*|"
-    r"banner|cookies?|consent|notices?|newsletter|subscribe|share|sharing|social|related|comments?|respond|disqus|"
-    r"popup|modal|widget|toolbar|pagination|login|signup|site-header|page-header)([\s_-]|$)|^header$",
-    re.I,
+#: Words that mark a part beside the article. They count where a class or id ends in them (post-comments), or begins
+#: with them and goes on with words for what holds them (comments-area).
+ASIDE_WORD = re.compile(
+    r"nav|navbar|navigation|menu|sidebar|footer|masthead|breadcrumbs?|ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|"
+    r"consent|notices?|newsletter|subscribe|share|sharing|social|related|comments?|respond|disqus|popup|modal|widgets?|"
+    r"toolbar|pagination|login|signup"
 )
+HOLDERS = set(
+    "archives area articles bar block body bottom box button buttons card categories column container content entries "
+    "form group header icons inner item items left link links list media message networks next outer panel post posts "
+    "previous recent right search section slot stories text title top unit wrap wrapper".split()
+)
+#: What follows these words is said about a part, which isn't one itself: has-sidebar, category-cookies.
+ABOUT = set("has with without no not show hide category tag format type".split())
+READERS = re.compile(r"comments?|respond|disqus")
 
 
 @dataclass
@@ -86,23 +94,73 @@ class Text:
     kind = "#"
 
 
-def part_name(tag: str, attributes: str) -> str:
-    """The tag with its first class or id; a leading ``-`` marks parts beside the article."""
+def aside_word(name: str) -> str | None:
+    """The word by which one class or id name marks a part beside the article."""
+    words = [w for w in re.split("[-_]+", name.lower()) if w]
+    if not words or ABOUT.intersection(words):
+        return None
+    if words in (["site", "header"], ["page", "header"]):
+        return "header"
+    # Page builders put every paragraph into some kind of widget.
+    if ASIDE_WORD.fullmatch(words[-1]) and (len(words) == 1 or not words[-1].startswith("widget")):
+        return words[-1]
+    held = all(w in HOLDERS or w[0].isdigit() or ASIDE_WORD.fullmatch(w) for w in words[1:])
+    return words[0] if held and ASIDE_WORD.fullmatch(words[0]) else None
+
+
+def part_name(tag: str, attributes: str) -> tuple[str, str | None]:
+    """The tag with its first class or id, where a leading ``-`` marks parts beside the article, and the word by which
+    only a class or id says so."""
     names = [next(filter(None, found), "") for found in NAMES.findall(attributes)]
-    beside = (
-        tag in ASIDE
-        or any(ASIDE_NAME.search(n) for n in names)
-        or ASIDE_ROLE.search(attributes)
-        or HIDDEN.search(attributes)
-    )
     first = next((n.split()[0] for n in names if n.strip()), "")
-    return ("-" if beside and tag not in ("html", "body") else "") + tag + (f".{first}" if first else "")
+    name = tag + (f".{first}" if first else "")
+    if tag in ("html", "body"):
+        return name, None
+    if tag in ASIDE or ASIDE_ROLE.search(attributes) or HIDDEN.search(attributes):
+        return f"-{name}", None
+    if any(n.strip().lower() == "header" for n in names):
+        return name, "header"
+    return name, next(filter(None, (aside_word(token) for n in names for token in n.split())), None)
+
+
+def _measure(part: Part, found: dict[int, tuple[int, int, bool]]) -> tuple[int, int, bool]:
+    """Characters of a part, those of its largest article, and whether it is or holds a main element."""
+    size, article, main = 0, 0, False
+    for item in part.items:
+        if isinstance(item, Text):
+            size += item.size
+        elif not _beside(item):
+            inner = _measure(item, found)
+            size, article, main = size + inner[0], max(article, inner[1]), main or inner[2]
+    tag = part.name.partition(".")[0]
+    found[id(part)] = size, size if tag == "article" else article, main or tag == "main"
+    return found[id(part)]
+
+
+def mark_beside(root: Part, named: list[tuple[Part, str]]) -> None:
+    """Mark the parts whose names say that they lie beside the article, unless they hold it.
+
+    A part holds it with a main element, an article longer than all unmarked text, or most of the page's text. Readers
+    may write more than the author, so their comments are the article only if there is nothing else."""
+    found: dict[int, tuple[int, int, bool]] = {}
+    whole = _measure(root, found)[0]
+    for part, _ in named:
+        part.name = f"-{part.name}"
+    rest = text_size(root)
+    for part, word in named:
+        size, article, main = found.get(id(part), (0, 0, False))
+        if main or not READERS.fullmatch(word) and (2 * size > whole or article > rest):
+            part.name = part.name[1:]
+    if whole and not text_size(root):
+        for part, _ in named:
+            part.name = part.name.removeprefix("-")
 
 
 def parse(page: str) -> Part:
     """The block structure of a page. Markup may be cut short, unclosed or out of order."""
     root = Part("page")
     stack, tags, said, at = [root], ["page"], [], 0
+    named: list[tuple[Part, str]] = []
 
     def end_block() -> None:
         text = " ".join(entities.unescape("".join(said)).split())
@@ -138,10 +196,15 @@ def parse(page: str) -> Part:
         while tags[-1] in ends:
             close(len(tags) - 1)
         if tag not in VOID and len(stack) < DEEPEST:
-            stack[-1].items.append(part := Part(part_name(tag, found[3])))
+            name, word = part_name(tag, found[3])
+            stack[-1].items.append(part := Part(name))
+            if word:
+                named.append((part, word))
             stack.append(part)
             tags.append(tag)
     end_block()
+    if named:
+        mark_beside(root, named)
     return root
 
 
