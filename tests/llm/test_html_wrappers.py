@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from wordcast.llm.html_wrappers import expression, extract_articles, main_text, wrapper_of
+from wordcast.llm.html_wrappers import article_paths, expression, extract_articles, main_text, wrapper_of
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/a">a</a></li><li>b</li></ul></nav><!-- ad <p>no</p> --><div class="ad">Buy</div>
@@ -66,6 +66,14 @@ def test_only_parts_named_for_what_lies_beside_are_left_out(page, text):
     assert main_text(page) == text
 
 
+def test_title_and_introduction_beside_the_body_stay():
+    page = """<div class=menu>Home</div><div class=post><h1>Title {0}</h1><div class=intro>Intro {0}</div>
+    <div class=body><p>The long body {0}</p><p>goes on and on {0}</p></div><div class=sidebar>Most read</div></div>"""
+    paths = article_paths(wrapper_of([page.format(n) for n in "abc"]))
+    text = "Title a\nIntro a\nThe long body a\ngoes on and on a"
+    assert main_text(page.format("a"), paths) == main_text(page.format("a")) == text
+
+
 def test_hosts_learn_their_template(spark):
     names = [f"story{i}" for i in range(12)]
     rows = [(i, f"http://news.example/{n}", DIVS.format(n, "")) for i, n in enumerate(names)]

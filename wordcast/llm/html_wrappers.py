@@ -2,8 +2,8 @@
 
 Pages of one host come from one template. Their tokens are aligned page after page: text that differs becomes a slot,
 neighbours of one kind a repeated group, and what only some pages have an optional one. The result is a regular
-expression without alternatives, the wrapper. The part of it whose slots hold most of the text is where the host
-keeps its articles, and text there that never changes belongs to the template.
+expression without alternatives, the wrapper. It says where the host keeps its articles, and text there that never
+changes belongs to the template.
 """
 
 from __future__ import annotations
@@ -45,8 +45,6 @@ ENDS = {
     "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
     "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"},
 }
-#: Elements that hold one block of text rather than a part of the page.
-BLOCKS = set("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre table tbody tr td th figure figcaption".split())
 ARTICLE = {"article", "main"}
 ASIDE = set("head nav footer aside form menu dialog button select".split())
 ASIDE_ROLE = re.compile(r"""role\s*=\s*["']?(navigation|banner|contentinfo|complementary|search|dialog|alert)\b""", re.I)
@@ -278,18 +276,13 @@ def _articles(part: Part) -> Iterator[list[str]]:
 
 
 def article_paths(wrapper: Part) -> list[str]:
-    """Where the article is: the paths of article elements, else of the part that holds most of the text."""
-    if paths := list(_articles(wrapper)):
-        innermost = [p for p in paths if p[-1].startswith("article")]
-        return ["/".join(p) for p in innermost or paths]
-    path, part = [], wrapper
-    while True:
-        inner = [i for i in part.items if isinstance(i, Part) and i.name.partition(".")[0] not in BLOCKS]
-        best = max(inner, key=text_size, default=None)
-        if best is None or 2 * text_size(best) <= text_size(part):
-            return ["/".join(path)]
-        path.append(best.name)
-        part = best
+    """Where the article is: the paths of article or main elements, else the whole page.
+
+    Title, introduction and body often lie beside each other, so without such an element nothing tells which part has
+    all of them; only parts beside the article and the template's own text are left out."""
+    paths = list(_articles(wrapper))
+    innermost = [p for p in paths if p[-1].startswith("article")]
+    return ["/".join(p) for p in innermost or paths] or [""]
 
 
 def fixed_texts(part: Part | Text) -> Iterator[str]:
