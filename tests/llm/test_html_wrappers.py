@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from wordcast.llm.html_wrappers import article_paths, expression, extract_articles, main_text, wrapper_of
 
@@ -92,5 +93,14 @@ def test_hosts_learn_their_template(spark):
     assert got == sorted((str(i), u or "", want(i, u, p)) for i, u, p in rows)
 
 
+def test_copies_of_one_page_dont_hide_the_template(spark):
+    pages = [DIVS.format(f"story{i}", "") for i in range(12)]
+    rows = spark.createDataFrame([(i, "http://a.example/", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    first = rows.orderBy(F.xxhash64("html")).limit(1)
+    copies = first.crossJoin(spark.range(40)).select(rows.columns)
+    texts = {r.page_id: r.text for r in extract_articles(rows.union(copies)).collect()}
+    assert texts == {i: f"story{i}\nstory{i} story{i} story{i} story{i}." for i in range(12)}
+
+
 def test_empty_table(spark):
     assert extract_articles(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

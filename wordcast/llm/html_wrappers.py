@@ -350,11 +350,10 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
         rows = [group["host"][0].as_py(), expression(wrapper), paths, fixed]
         return pa.table([pa.array([r], k) for r, k in zip(rows, kinds)], names)
 
-    known = pages.where("html is not null").withColumn("nth", F.xxhash64("html"))
+    known = pages.where("html is not null").withColumn("nth", F.xxhash64("html")).dropDuplicates(["host", "nth"])
     nth = Window.partitionBy("host").orderBy("nth")
     sample = known.withColumn("rank", F.row_number().over(nth)).where(F.col("rank") <= SAMPLE)
-    sample = sample.dropDuplicates(["host", "nth"]).select("host", "html")
-    return sample.groupBy("host").applyInArrow(run, "host string, wrapper string, paths array<string>, fixed array<string>")
+    return sample.select("host", "html").groupBy("host").applyInArrow(run, "host string, wrapper string, paths array<string>, fixed array<string>")
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
