@@ -102,5 +102,30 @@ def test_copies_of_one_page_dont_hide_the_template(spark):
     assert texts == {i: f"story{i}\nstory{i} story{i} story{i} story{i}." for i in range(12)}
 
 
+def test_wrappers_of_varied_pages_stay_small():
+    def page(i):
+        kinds = [("p", "h2", "ul", "table", "div")[i * k % 7 % 5] for k in range(1, 30)]
+        return f"<article id=post-{1000 + i}>{''.join(f'<{t} id=about-{i:b}-{n}>{i}</{t}>' for n, t in enumerate(kinds))}</article>"
+
+    def count(part):
+        return 1 + sum(map(count, getattr(part, "items", [])))
+
+    wrapper = wrapper_of([page(i) for i in range(300)])
+    assert count(wrapper) < 300
+    assert article_paths(wrapper) == ["article.post-0"]
+
+
+def test_every_page_of_a_large_host_counts(spark):
+    """A line that one page in a hundred words differently is the articles'; a notice on every tenth is the template's."""
+    page = "<article><h1>Title {0}</h1><h2>{1}</h2><p>Story {0}</p>{2}</article>"
+    rows, want = [], {}
+    for i in range(600):
+        line = f"Only here {i}" if i % 100 == 7 else "As on most days"
+        rows.append((i, "http://a.example/", page.format(i, line, "<div>We moved</div>" * (i % 10 == 0))))
+        want[i] = f"Title {i}\n{line}\nStory {i}"
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_articles(pages).collect()} == want
+
+
 def test_empty_table(spark):
     assert extract_articles(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

@@ -9,19 +9,23 @@ changes belongs to the template.
 from __future__ import annotations
 
 import html as entities
+import pickle
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcast.session import stored
 
-#: Pages of a host that its wrapper is learnt from, at most.
-SAMPLE = 20
+#: About so many pages of a host, or wrappers of such groups, are aligned at a time.
+GROUP = 100
+#: A part of a wrapper with more items than this gathers its optional ones, so wrappers don't grow with the pages.
+WIDEST = 100
 #: Elements nested more deeply than this lie beside each other, as in browsers.
 DEEPEST = 200
 #: Text is the template's own if so many different pages have it and none has another in its place.
@@ -111,7 +115,8 @@ def part_name(tag: str, attributes: str) -> tuple[str, str | None]:
     only a class or id says so."""
     names = [next(filter(None, found), "") for found in NAMES.findall(attributes)]
     first = next((n.split()[0] for n in names if n.strip()), "")
-    name = tag + (f".{first}" if first else "")
+    # Long numbers tell pages apart, not kinds of parts: post-1234.
+    name = tag + (f".{re.sub('[0-9]{3,}', '0', first)}" if first else "")
     if tag in ("html", "body"):
         return name, None
     if tag in ASIDE or ASIDE_ROLE.search(attributes) or HIDDEN.search(attributes):
@@ -219,6 +224,26 @@ def fold(part: Part) -> Part:
     return Part(part.name, items)
 
 
+def gather(items: list[Part | Text], name: Callable[[str], str]) -> list[Part | Text]:
+    """Optional items between two that all pages have, as one repeated group for each name, in any order."""
+    kept: list[Part | Text] = []
+    groups: dict[str, int] = {}
+    for item in items:
+        if not item.maybe:
+            groups = {}
+        elif (kind := name(item.kind)) in groups:
+            at = groups[kind]
+            kept[at] = merge(kept[at], item, same_page=True)
+            kept[at].many = True
+            if isinstance(item, Part):
+                kept[at].name = kind
+            continue
+        else:
+            groups[kind] = len(kept)
+        kept.append(item)
+    return kept
+
+
 def merge(one: Part | Text, other: Part | Text, same_page: bool = False) -> Part | Text:
     """Align two parts of one kind into one that matches both."""
     flags = {"many": one.many or other.many, "maybe": one.maybe or other.maybe}
@@ -234,6 +259,10 @@ def merge(one: Part | Text, other: Part | Text, same_page: bool = False) -> Part
             for item in one.items[a:b] + other.items[c:d]:
                 item.maybe = True
                 items.append(item)
+    if len(items) > WIDEST:
+        items = gather(items, lambda kind: kind)
+    if len(items) > WIDEST:  # names that hardly repeat, such as a heading's own id
+        items = gather(items, lambda kind: kind.partition(".")[0])
     return Part(one.name, items, **flags)
 
 
@@ -335,25 +364,79 @@ def host_of(url: str = "url"):
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
+def _once_a_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose hash the task hasn't seen yet, so a much-copied page isn't sent many times."""
+    seen: set[int] = set()
+    for batch in batches:
+        new = []
+        for nth in batch["nth"].to_pylist():
+            new.append(nth not in seen)
+            seen.add(nth)
+        yield batch.filter(pa.array(new, pa.bool_()))
+
+
+def _aligned(rows: DataFrame, read: Callable[[str | bytes], Part]) -> DataFrame:
+    """``(host, part, data)``: one packed wrapper for each host and part of ``rows (host, part, nth, data)``.
+
+    Rows are aligned in the order of ``nth``, equal ones once, so the result doesn't depend on how they are stored."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed() -> pa.RecordBatch:
+            data = zlib.compress(pickle.dumps(wrapper), 1)
+            columns = [pa.array([place[0]], pa.string()), pa.array([place[1]], pa.int64()), pa.array([data], pa.binary())]
+            return pa.RecordBatch.from_arrays(columns, ["host", "part", "data"])
+
+        place = last = wrapper = None
+        for batch in batches:
+            for host, part, nth, data in zip(*(batch[name] for name in ("host", "part", "nth", "data"))):
+                here, nth = (host.as_py(), part.as_py()), nth.as_py()
+                if here != place:
+                    if place:
+                        yield packed()
+                    place, last, wrapper = here, None, None
+                if nth != last:
+                    one = read(data.as_py())
+                    wrapper, last = merge(wrapper, one) if wrapper else one, nth
+        if place:
+            yield packed()
+
+    dealt = rows.repartition("host", "part").sortWithinPartitions("host", "part", "nth")
+    return dealt.mapInArrow(run, "host string, part long, data binary")
+
+
+def _unpack(data: bytes) -> Part:
+    return pickle.loads(zlib.decompress(data))
+
+
 def host_wrappers(pages: DataFrame) -> DataFrame:
     """``(host, wrapper, paths, fixed)`` for every host of ``pages (host, html)``.
 
-    Up to SAMPLE pages of each host are aligned, copies once; Spark keeps only so many of each task before it shuffles.
-    A host's pages without text, or copies of one page, give a wrapper that fits them."""
+    All pages of a host are aligned, copies once. Large hosts are dealt over groups by the pages' hashes; the groups'
+    wrappers are then aligned like pages, again in groups, until each host has one. A host's pages without text, or
+    copies of one page, give a wrapper that fits them."""
 
-    def run(group: pa.Table) -> pa.Table:
-        wrapper = wrapper_of(group["html"].to_pylist())
-        paths = article_paths(wrapper)
-        fixed = sorted(set(fixed_texts(wrapper)))
-        names = ["host", "wrapper", "paths", "fixed"]
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.string())]
-        rows = [group["host"][0].as_py(), expression(wrapper), paths, fixed]
-        return pa.table([pa.array([r], k) for r, k in zip(rows, kinds)], names)
-
-    known = pages.where("html is not null").withColumn("nth", F.xxhash64("html")).dropDuplicates(["host", "nth"])
-    nth = Window.partitionBy("host").orderBy("nth")
-    sample = known.withColumn("rank", F.row_number().over(nth)).where(F.col("rank") <= SAMPLE)
-    return sample.select("host", "html").groupBy("host").applyInArrow(run, "host string, wrapper string, paths array<string>, fixed array<string>")
+        for batch in batches:
+            rows = []
+            for host, data in zip(batch["host"].to_pylist(), batch["data"]):
+                wrapper = _unpack(data.as_py())
+                rows.append((host, expression(wrapper), article_paths(wrapper), sorted(set(fixed_texts(wrapper)))))
+            columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "wrapper", "paths", "fixed"])
+
+    known = pages.where("html is not null").select("host", F.xxhash64("host", "html").alias("nth"), F.col("html").alias("data"))
+    groups = F.ceil(F.approx_count_distinct("nth") / GROUP).alias("groups")
+    large = stored(known.groupBy("host").agg(groups).where("groups > 1"), "large-hosts")
+    left = large.agg(F.max("groups")).first()[0] or 1
+    part = F.coalesce(F.pmod("nth", "groups"), F.lit(0)).cast("long").alias("part")
+    dealt = known.join(large, "host", "left").select("host", part, "nth", "data")
+    wrappers = _aligned(dealt.mapInArrow(_once_a_task, dealt.schema), lambda page: fold(parse(page)))
+    while left > 1:
+        left = -(-left // GROUP)
+        merged = F.floor(F.col("part") / GROUP).alias("part")
+        wrappers = _aligned(wrappers.select("host", merged, F.col("part").alias("nth"), "data"), _unpack)
+    return wrappers.mapInArrow(describe, "host string, wrapper string, paths array<string>, fixed array<string>")
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
