@@ -95,7 +95,14 @@ def test_groups_equal_brute_force(documents):
     assert got == sorted((str(rows[i][0]), prints[i], str(smallest[where[i]])) for i in range(len(rows)))
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {*smallest.values()}
+    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(map(str, smallest.values()))
+
+
+def test_one_row_of_each_component_stays_where_ids_repeat_or_are_null(documents):
+    one, other, third = (" ".join(f"{w}{i}" for i in range(300)) for w in "abc")
+    rows = [(1, one), (7, one + " more"), (7, other), (None, third), (None, third + " more"), (9, "same"), (9, "same")]
+    kept = sorted((str(r.doc_id), r.text[:2]) for r in drop_near_copies(documents(rows)).collect())
+    assert kept == [("1", "a0"), ("7", "b0"), ("9", "sa"), ("None", "c0")]
 
 
 def test_empty_table(documents):

@@ -51,15 +51,16 @@ def fingerprint(text: str | None, size: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every row of ``docs``."""
+    """``(doc_id, print, fingerprint)`` of every row of ``docs``; ``print`` is a hash of the unchanged text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = pa.array([fingerprint(text.as_py()) for text in batch["text"]], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], made], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["print"], made], ["doc_id", "print", "fingerprint"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, fingerprint long")
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("print"))
+    return hashed.mapInArrow(run, f"doc_id {kind}, print long, fingerprint long")
 
 
 @cache
@@ -169,29 +170,47 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
     return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_emit_links, "a long, b long")
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for every row of ``docs (doc_id, text)``.
-
-    Texts with equal or linked fingerprints are one component, named by its smallest doc_id; null ids don't name
-    one. Null, empty and blank texts have fingerprint 0 and link like any other."""
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``(doc_id, print, fingerprint, first)`` for every row; ``first`` is the first row of its component, by id and
+    text, where null ids come last."""
     rows = stored(fingerprints(docs), "fingerprints")
-    distinct = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "print")
+    distinct = stored(rows.groupBy("fingerprint").agg(F.min(place).alias("first")), "distinct-fingerprints")
     linked = components(fingerprint_links(distinct)).withColumnRenamed("node", "fingerprint")
     linked = stored(linked.join(distinct, "fingerprint"), "linked-fingerprints")
     names = stored(linked.groupBy("component").agg(F.min("first").alias("name")), "component-names")
     named = linked.join(names, "component").select("fingerprint", "name")
     every = distinct.join(named, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("name", "first").alias("component_id")
+        "fingerprint", F.coalesce("name", "first").alias("first")
     )
     return rows.join(stored(every, "fingerprint-components"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
+        "doc_id", "print", "fingerprint", "first"
     )
 
 
+def near_copies(docs: DataFrame) -> DataFrame:
+    """``(doc_id, fingerprint, component_id)`` for every row of ``docs (doc_id, text)``.
+
+    Texts with equal or linked fingerprints are one component, named by its smallest doc_id; null ids don't name
+    one. Null, empty and blank texts have fingerprint 0 and link like any other."""
+    return _grouped(docs).select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+
+
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id names their component, columns unchanged. Rows without an id stay."""
-    rest = near_copies(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(stored(rest, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each component, columns unchanged: the one with the smallest doc_id.
+
+    Rows are told apart by id and text, as ids may be null or repeat. Where the same id and text come several times,
+    one of those rows stays."""
+    first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("print") == F.col("first.print"))
+    rows = _grouped(docs).groupBy(F.col("doc_id").alias("of"), F.col("print").alias("of_print"), first.alias("stays"))
+    listed = stored(rows.agg(F.count(F.lit(1)).alias("n")).where("not stays or n > 1"), "near-copies")
+
+    def same(other: DataFrame):
+        return (F.xxhash64(docs["text"]) == other["of_print"]) & docs["doc_id"].eqNullSafe(other["of"])
+
+    repeated = listed.where("stays")
+    once = docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(listed, same(listed), "left_anti").unionByName(once)
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
