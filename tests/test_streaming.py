@@ -185,8 +185,9 @@ FILES = [
 ]
 
 
-def test_term_totals_stream_counts_a_repeated_file_once(spark, tmp_path):
-    for batch in (*FILES, FILES[0]):
+@pytest.mark.parametrize("deliveries", [(*FILES, FILES[0]), (FILES[0][:1], FILES[1], FILES[0][1:], FILES[0])])
+def test_term_totals_stream_counts_every_row_of_a_file_once(spark, tmp_path, deliveries):
+    for batch in deliveries:
         landing = land(spark, batch, schemas.TERM_COUNTS, f"{tmp_path}/in")
         start_term_totals_stream(read_term_count_stream(spark, landing), f"{tmp_path}/out", f"{tmp_path}/cp",
                                  available_now=True).awaitTermination()
