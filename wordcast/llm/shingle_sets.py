@@ -46,16 +46,19 @@ def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
     return np.unique(np.fromiter((xxhash.xxh3_64_intdigest(plain[a:b]) for a, b in spans), np.uint64))
 
 
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [shingles(text.as_py()) for text in batch["text"]]
+        nodes = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
+        sizes, keys = pa.array([len(s) for s in sets], pa.int64()), pa.array(map(group_keys, sets), pa.list_(pa.int64()))
+        columns = [batch["doc_id"], batch["print"], sizes, pa.array(nodes), keys]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "print", "n_shingles", "node", "keys"])
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [shingles(text.as_py()) for text in batch["text"]]
-        columns = [
-            batch["doc_id"],
-            pa.array([len(s) for s in found], pa.int64()),
-            pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in found], pa.binary()),
-            pa.array([s.tobytes() for s in found], pa.binary()),
-        ]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "shingles"])
+        sets = pa.array([shingles(text.as_py()).tobytes() for text in batch["text"]], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["node"], sets], ["node", "shingles"])
 
 
 @cache
@@ -69,7 +72,7 @@ def size_levels(most: int) -> list[int]:
 
 
 def group_keys(tokens: np.ndarray) -> np.ndarray:
-    """One key for each group of a set, in its own size class and the next; linked sets share one at least.
+    """One key for each group of a set, in its own size class and the next; different linked sets share one at least.
 
     ``spare`` small groups may go without a key. As each of two sets may leave out that many, there are twice as
     many further groups."""
@@ -95,11 +98,12 @@ def group_keys(tokens: np.ndarray) -> np.ndarray:
     return np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _emit_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(key, node)``; of equal sets in a batch one is enough."""
     for batch in batches:
-        keys = [group_keys(np.frombuffer(s.as_py(), np.uint64)) for s in batch["shingles"]]
-        nodes = np.repeat(batch["node"].to_numpy(), [len(k) for k in keys])
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(nodes)], ["key", "node"])
+        batch = batch.take(pa.array(np.unique(batch["node"].to_numpy(), return_index=True)[1]))
+        nodes = np.repeat(batch["node"].to_numpy(), np.diff(batch["keys"].offsets.to_numpy()))
+        yield pa.RecordBatch.from_arrays([batch["keys"].flatten(), pa.array(nodes)], ["key", "node"])
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,22 +183,24 @@ def _cluster_links(table: pa.Table) -> pa.Table:
     return pa.table({"a": nodes[a], "b": nodes[b]})
 
 
-def set_links(sets: DataFrame) -> DataFrame:
-    """``(a, b)`` from ``sets (node, n_shingles, shingles)``: links that connect exactly the linked sets.
-
-    Sets with an equal group form clusters. A cluster is searched in one task, or in blocks of bounded size."""
-    keyed = sets.select("node", "shingles").mapInArrow(_keys, "key long, node long")
+def set_clusters(rows: DataFrame) -> DataFrame:
+    """``(node, component)`` of the different sets in ``rows (node, keys)`` that have an equal group with another."""
+    keyed = rows.select("node", "keys").mapInArrow(_emit_keys, "key long, node long")
     stars = keyed.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_stars, "a long, b long")
-    clusters = components(stars.distinct())
-    members = stored(clusters.join(sets.select("node", "n_shingles"), "node"), "shingle-clusters")
+    return components(stars.where("a <> b").distinct())
+
+
+def cluster_links(sets: DataFrame) -> DataFrame:
+    """``(a, b)`` from ``sets (node, component, n_shingles, shingles)``: links that connect exactly the linked sets.
+
+    A component is searched in one task, or in blocks of bounded size."""
     blocks = F.ceil(F.sum("n_shingles") / F.lit(BLOCK)).cast("int").alias("blocks")
-    blocked = stored(members.groupBy("component").agg(blocks), "shingle-blocks")
+    blocked = stored(sets.groupBy("component").agg(blocks), "shingle-blocks")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != own) | (F.col("blocks") == 1))
-    dealt = members.join(blocked, "component").select("node", "component", own.alias("own"), F.explode(others).alias("other"))
+    dealt = sets.join(blocked, "component").select("node", "component", "shingles", own.alias("own"), F.explode(others).alias("other"))
     low, high = F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-    full = dealt.select("node", "component", low, high).join(sets.select("node", "shingles"), "node")
-    return full.groupBy("component", "low", "high").applyInArrow(_cluster_links, "a long, b long")
+    return dealt.groupBy("component", low, high).applyInArrow(_cluster_links, "a long, b long")
 
 
 def near_equal_texts(docs: DataFrame) -> DataFrame:
@@ -202,21 +208,25 @@ def near_equal_texts(docs: DataFrame) -> DataFrame:
 
     A component is named by its smallest doc_id; null ids don't name one. Texts without a word have an empty set and
     link with nothing, not even each other. Texts with fewer words than a shingle are one shingle. Repeated rows are
-    each returned; extra columns are ignored."""
+    each returned; extra columns are ignored. Sets and texts with equal 64-bit hashes count as equal."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_shingles long, digest binary, shingles binary"
-    rows = stored(docs.select("doc_id", "text").mapInArrow(_sets, schema), "shingle-sets")
+    schema = f"doc_id {kind}, print long, n_shingles long, node long, keys array<long>"
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("print"))
+    rows = stored(texts.mapInArrow(_keyed, schema), "shingle-keys")
     some = rows.where("n_shingles > 0")
-    distinct = some.groupBy("digest").agg(*[F.first(c).alias(c) for c in ("n_shingles", "shingles")])
-    sets = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-shingle-sets")
-    names = some.groupBy("digest").agg(F.min("doc_id").alias("least")).join(sets.select("digest", "node"), "digest")
-    found = components(set_links(sets))
+    one = some.groupBy("node").agg(*[F.min(c).alias(c) for c in ("doc_id", "print", "n_shingles")])
+    names = stored(one.withColumnRenamed("doc_id", "least"), "distinct-shingle-sets")
+    members = stored(set_clusters(some).join(names, "node").drop("least"), "shingle-clusters")
+    # Only sets that share a group with another are made again, from one text each.
+    again = texts.select("text", "print").join(members.select("node", "print"), "print").dropDuplicates(["print"])
+    sets = again.select("node", "text").mapInArrow(_sets, "node long, shingles binary")
+    found = components(cluster_links(stored(members.join(sets, "node"), "clustered-sets")))
     named = stored(names.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "named-sets")
     least = stored(named.groupBy("component").agg(F.min("least").alias("component_id")), "set-components")
-    of_set = stored(named.join(least, "component").select("digest", "component_id"), "component-of-set")
-    joined = rows.select("doc_id", "n_shingles", "digest").join(of_set, "digest", "left")
-    empty = F.col("n_shingles") == 0
-    return joined.select("doc_id", "n_shingles", F.when(empty, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    of_set = stored(named.join(least, "component").select("node", "component_id"), "component-of-set")
+    joined = rows.select("doc_id", "n_shingles", "node").join(of_set, "node", "left")
+    name = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
+    return joined.select("doc_id", "n_shingles", name.alias("component_id"))
 
 
 def document_shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
