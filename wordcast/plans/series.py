@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordcast.operators import baseline, evaluation, series, text
+from wordcast.functions.dates import day_from_yyyymmdd
+from wordcast.operators import baseline, evaluation, revisions, series, text
 from wordcast.plans.inputs import FLOOR, POST_SPAN, Inputs
+from wordcast.session import materialize
 from wordcast.sources.sinks import write_report
 
 
@@ -114,6 +116,30 @@ def ar1_forecast_by_state(spark: SparkSession, tables_dir: str, start: str = FLO
     return baseline.ar1_predict(rows.where("split = 'test'"), model, ["state"])
 
 
+def forecast_as_published(spark: SparkSession, tables_dir: str, start: str = FLOOR) -> DataFrame:
+    """The regional baseline as it could have run: each test day from the figures published by then.
+
+    A day is forecast at ``known_at``, when its own figure first came out. Later corrections change neither the fit
+    nor the value that it starts from, only the ``actual`` that it is compared with."""
+    figures = Inputs(spark, tables_dir).raw("daily_cases").select(
+        "state",
+        day_from_yyyymmdd(F.col("date")).alias("day"),
+        F.col("lastModified").cast("timestamp_ntz").alias("at"),
+        F.col("positiveIncrease").alias("value"),
+    )
+    # Copies of a publication are equal.
+    published = materialize(figures.where("day is not null").dropDuplicates(["state", "day", "at"]))
+    first = published.where("value is not null").groupBy("state", "day").agg(F.min(F.struct("at", "value")).alias("first"))
+    tests = ar1_forecast_by_state(spark, tables_dir, start).select("state", "day", "actual")
+    asked = materialize(tests.join(first, ["state", "day"]).select("state", "day", "first.at", "first.value", "actual"))
+    fits = revisions.fits_as_published(published, asked.select("state", "day", "at"), start)
+    value = F.col("value").cast("double")
+    return asked.join(fits, ["state", "day"]).select(
+        "state", "day", F.col("at").alias("known_at"), "n_train", value.alias("value"), "actual",
+        (F.col("intercept") + F.col("slope") * value).alias("predicted"),
+    )
+
+
 def rolling_origin_ar1(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-step-ahead backtest: each test day predicted from a fit on all earlier kept days."""
     return baseline.rolling_ar1(national_split(Inputs(spark, tables_dir)))
