@@ -6,11 +6,12 @@ plus optional key columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordcast.operators.scalars import attach
 from wordcast.operators.series import positions
+from wordcast.session import materialize
 
 TOLERANCES = (0.1, 0.4, 0.5)
 
@@ -152,3 +153,33 @@ def pooled_label_stats(train: DataFrame, test: DataFrame) -> DataFrame:
     """``(n, mean, std)`` over train and test labels together; a label on several days counts each time."""
     pooled = train.select("label").unionByName(test.select("label"))
     return label_stats(pooled, scope=None)
+
+
+def prediction_intervals(forecast: DataFrame) -> DataFrame:
+    """``(state, day, predicted, lower, upper, actual, inside)``: a range that should hold eight of ten true values.
+
+    ``forecast``: ``(state, day, value, actual, predicted)``. Errors are taken relative to today's value, 1 at least. A
+    day's range spans the inner eight tenths of the errors of all states' earlier days; with fewer than nine of them, or
+    without a prediction, it is null. Each error is ranked once for every later test day; these are few."""
+    unit = F.greatest("value", F.lit(1.0))
+    rows = materialize(forecast.withColumn("unit", unit).withColumn("error", (F.col("actual") - F.col("predicted")) / F.col("unit")))
+    days = rows.agg(F.array_sort(F.collect_set("day")).alias("days"))
+    later = F.explode(F.filter("days", lambda d: d > F.col("day"))).alias("of")
+    past = attach(rows.where("error is not null").select("day", "error"), days).select(later, "error")
+    own = Window.partitionBy("of")
+    ranked = past.withColumn("m", F.count(F.lit(1)).over(own)).withColumn("place", F.row_number().over(own.orderBy("error")))
+    low, high = F.floor((F.col("m") + 1) / 10), F.ceil(9 * (F.col("m") + 1) / 10)
+    bounds = ranked.where("m >= 9").groupBy(F.col("of").alias("day")).agg(
+        F.max(F.when(F.col("place") == low, F.col("error"))).alias("a"), F.max(F.when(F.col("place") == high, F.col("error"))).alias("b")
+    )
+    lower, upper = (F.col("predicted") + F.col(c) * F.col("unit") for c in ("a", "b"))
+    ranged = rows.join(bounds, "day", "left").withColumn("lower", lower).withColumn("upper", upper)
+    inside = (F.col("lower") <= F.col("actual")) & (F.col("actual") <= F.col("upper"))
+    return ranged.select("state", "day", "predicted", "lower", "upper", "actual", inside.alias("inside"))
+
+
+def interval_coverage(intervals: DataFrame) -> DataFrame:
+    """``(n, inside, share)``: how many true values lie in their ranges, of the rows that have one."""
+    return intervals.where("inside is not null").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("inside").alias("inside"), F.avg(F.col("inside").cast("int")).alias("share")
+    )

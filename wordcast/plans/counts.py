@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcast.functions.sampling import md5_keep
-from wordcast.operators import selection, terms, text
+from wordcast.operators import factors, lasso, rotation, selection, terms, text
 from wordcast.operators.series import cutoff_days, labelled_days, next_day_labels
 from wordcast.plans.inputs import SEED, Inputs
-from wordcast.session import materialize
+from wordcast.session import fresh_dir, materialize, stored
 from wordcast.sources.sinks import write_report, write_vocabulary
 
 
@@ -86,6 +87,20 @@ def covariate_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selection.covariate_score(scored_days(inp, inp.count_days).select(F.col("value").alias("x"), "y"))
 
 
+def words_beyond_chance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often chance would score a candidate word as well, although thousands are tried and all series drift.
+
+    Every word is scored again with the labels shifted along the scored days, for all shifts."""
+    inp = Inputs(spark, tables_dir)
+    days = scored_days(inp, inp.count_days).select("day", "y").orderBy("day").collect()  # one row per day
+    labels = spark.createDataFrame([(r["day"], r["y"], i) for i, r in enumerate(days)], "day date, y double, step int")
+    cells = stored(_cells(inp), "candidate-counts")
+    scores = selection.f_scores(cells, labels.select("day", "y"), inp.word_list("candidates"))
+    columns = lasso.word_columns(cells.withColumnRenamed("x", "n"), labels)
+    chances = rotation.chance_of_scores(columns, np.array([r["y"] for r in days]))
+    return scores.join(chances, "term", "left").select("term", "f_value", "p_word", "p_any")
+
+
 def term_f_scores_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """F-score of every candidate word against each region's next-day value, in one job."""
     inp = Inputs(spark, tables_dir)
@@ -140,6 +155,21 @@ def select_predictive_terms(spark: SparkSession, tables_dir: str, n: int = 100,
     return result["selected"]
 
 
+def topic_factors(spark: SparkSession, tables_dir: str, n: int = 10, out_dir: str | None = None) -> DataFrame:
+    """The daily counts of all words condensed into ten factors: every word's weight and each factor's strength.
+
+    The factors' daily values are written as ``factor_days``, under ``out_dir`` or in a fresh folder of the shared work
+    folder."""
+    counts = stored(terms.daily_term_totals(Inputs(spark, tables_dir).clean_counts), "daily-term-totals")
+    order = [r["day"] for r in counts.select("day").distinct().orderBy("day").collect()]  # the calendar: few
+    days = spark.createDataFrame([(d, i) for i, d in enumerate(order)], "day date, step int")
+    weights, values = factors.principal_factors(stored(factors.log_counts(counts, days), "log-counts"), len(order), n)
+    rows = [(k, d, float(v)) for k, own in enumerate(values, 1) for d, v in zip(order, own)]
+    root = out_dir or fresh_dir(spark, "topic-factors")
+    write_report({"factor_days": spark.createDataFrame(rows, "factor int, day date, value double")}, root)
+    return weights
+
+
 def selection_before_cutoff(inp: Inputs, n: int = 100) -> DataFrame:
     """The 100 best words scored only on days before the chronological forecast cutoff (no sampling)."""
     from wordcast.plans.series import national_split

@@ -6,13 +6,13 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordcast.operators import baseline, ensembles, evaluation, linear, series, terms, text
+from wordcast.operators import baseline, ensembles, evaluation, lasso, linear, series, terms, text
 from wordcast.operators.scalars import attach
 from wordcast.plans.counts import selection_before_cutoff, thresholded_selection
 from wordcast.plans.inputs import FLOOR, SEED, TEXT_CUTOFF, Inputs
 from wordcast.plans.series import labelled_from, report_tables
 from wordcast.plans.words import sampled_posts
-from wordcast.session import fresh_dir, materialize
+from wordcast.session import fresh_dir, materialize, stored
 from wordcast.sources.sinks import read_vocabulary, write_partitions, write_report, write_vocabulary
 
 SHARDS = 4
@@ -164,6 +164,24 @@ def full_forecast_run(spark: SparkSession, tables_dir: str, k: int = SHARDS, out
     return forecast
 
 
+def joint_word_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Candidate words chosen together, so that each adds to today's value and to the other words.
+
+    One row per penalty, from the one that leaves all words out to a hundredth of it, with the test days' error. The
+    rows are written as ``chosen_words``, under ``out_dir`` or in a fresh folder of the shared work folder."""
+    inp = Inputs(spark, tables_dir)
+    words = inp.word_list("candidates")
+    days = materialize(series.split_by_fraction(labelled_from(inp.national).join(inp.count_days, "day", "left_semi")))
+    columns = stored(lasso.word_columns(terms.daily_term_totals(inp.listed_counts(words)), days), "word-columns")
+    # One row per day: small, however large the corpus is.
+    path = lasso.penalty_path(columns, days.select("step", "value", "label", "split").orderBy("step").toPandas())
+    schema = "step int, penalty double, intercept double, slope double, coef map<string,double>, objective double, rmse double"
+    chosen = spark.createDataFrame(path.to_dict("records"), schema)
+    root = out_dir or fresh_dir(spark, "joint-words")
+    write_report({"chosen_words": chosen}, root)
+    return chosen
+
+
 def predict_next_day(spark: SparkSession, tables_dir: str, k: int = SHARDS, out_dir: str | None = None) -> DataFrame:
     """Tomorrow's forecast for every day from the cutoff on that has a national value, labelled or not.
 
@@ -196,6 +214,17 @@ def linear_forecast_by_state(spark: SparkSession, tables_dir: str, k: int = SHAR
     return linear_forecast_of(ex, k, ["state"])
 
 
+def forecast_intervals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every region's linear forecast with a range learnt from the errors of earlier days.
+
+    The ranges and the share of true values inside them are written as ``intervals`` and ``coverage``, under ``out_dir``
+    or in a fresh folder of the shared work folder."""
+    intervals = materialize(evaluation.prediction_intervals(linear_forecast_by_state(spark, tables_dir)))
+    tables = {"intervals": intervals, "coverage": evaluation.interval_coverage(intervals)}
+    write_report(tables, out_dir or fresh_dir(spark, "forecast-intervals"))
+    return intervals
+
+
 def rolling_origin_linear(spark: SparkSession, tables_dir: str, k: int = SHARDS) -> DataFrame:
     """One-step-ahead backtest: each test day predicted by members refitted on all earlier example days."""
     ex = national_examples(Inputs(spark, tables_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcast.functions.dates import day_from_yyyymmdd
-from wordcast.operators import baseline, evaluation, revisions, series, text
+from wordcast.operators import baseline, evaluation, revisions, segments, series, text
 from wordcast.plans.inputs import FLOOR, POST_SPAN, Inputs
 from wordcast.session import materialize
 from wordcast.sources.sinks import write_report
@@ -28,6 +28,11 @@ def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.series_gaps(Inputs(spark, tables_dir).series)
 
 
+def series_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stretches between the days on which each region's trend changed, with their slopes."""
+    return segments.series_breaks(Inputs(spark, tables_dir).series)
+
+
 def day_coverage(spark: SparkSession, tables_dir: str, start: str = POST_SPAN[0], end: str = POST_SPAN[1]) -> DataFrame:
     """For every calendar day of the posting span: posts, pre-counted words, value and label present?"""
     inp = Inputs(spark, tables_dir)

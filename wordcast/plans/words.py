@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcast.functions.sampling import md5_keep
-from wordcast.operators import selection, terms, text
+from wordcast.operators import bursts, pairs, phrases, selection, spans, terms, text
 from wordcast.operators.series import labelled_days
 from wordcast.plans.inputs import POST_SPAN, SEED, Inputs
-from wordcast.session import materialize, stored
-from wordcast.sources.sinks import write_report, write_vocabulary
+from wordcast.session import fresh_dir, materialize, stored
+from wordcast.sources.sinks import write_report, write_table, write_vocabulary
 
 
 def post_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,6 +28,11 @@ def _daily_counts(inp: Inputs) -> DataFrame:
     return text.daily_word_counts(inp.clean_posts, inp.stop_words, min_len=2)
 
 
+def _post_words(inp: Inputs) -> DataFrame:
+    """``(post_id, day, pos, term)``: the counted words of each dated post, in their place."""
+    return text.counted_terms(text.tokens(inp.clean_posts, ["post_id", "day"]), inp.stop_words, min_len=2)
+
+
 def daily_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each word (2+ code points, not a stop word) per posting day over dated posts."""
     return _daily_counts(Inputs(spark, tables_dir))
@@ -100,3 +105,39 @@ def predictive_words_from_posts(spark: SparkSession, tables_dir: str, n_terms: i
     cells = counts.join(top.select("term"), "term", "left_semi").select("day", "term", F.col("n").alias("x"))
     scores = selection.f_scores(cells, materialize(labels), top.select("term"))
     return top.join(scores, "term", "inner").select("term", "total", "f_value", "p_value")
+
+
+def predictive_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrases of two to four words that belong together, scored as predictors of the next day's national value.
+
+    A phrase's words follow each other once short words and stop words are gone."""
+    inp = Inputs(spark, tables_dir)
+    runs = stored(phrases.word_runs(_post_words(inp), ["post_id", "day"]), "word-runs")
+    bound = stored(phrases.bound_phrases(runs), "bound-phrases")
+    labels = labelled_days(inp.national).join(text.posting_days(inp.clean_posts), "day", "left_semi")
+    cells = phrases.daily_phrases(runs, bound)
+    scores = selection.f_scores(cells, materialize(labels.select("day", F.col("label").alias("y"))), bound.select(F.col("phrase").alias("term")))
+    return bound.join(scores.withColumnRenamed("term", "phrase").drop("n"), "phrase").select("phrase", "n", "g2", "f_value", "p_value")
+
+
+def word_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each word of the posts was used far more than usual."""
+    return bursts.word_bursts(stored(_daily_counts(Inputs(spark, tables_dir)), "post-word-counts"))
+
+
+def distinct_terms_by_span(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many distinct words the posts of any span of days use, from one stored summary a day.
+
+    The summaries are written as ``daily_terms``, under ``out_dir`` or in a fresh folder of the shared work folder;
+    spans are answered from them alone."""
+    path = f"{out_dir or fresh_dir(spark, 'term-summaries')}/daily_terms"
+    write_table(spans.daily_summaries(_post_words(Inputs(spark, tables_dir)).select("day", "term")), path)
+    return spans.distinct_by_span(spark.read.parquet(path))
+
+
+def sudden_word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of words that suddenly appear together in the posts of a week."""
+    inp = Inputs(spark, tables_dir)
+    words = stored(pairs.weekly_words(_post_words(inp)), "weekly-words")
+    posts = inp.clean_posts.where("text is not null").groupBy(F.trunc("day", "week").alias("week")).agg(F.count(F.lit(1)).alias("p"))
+    return pairs.sudden_pairs(words, posts)
