@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -66,3 +67,13 @@ def test_taken_words_come_near_the_targets(documents):
 
 def test_empty_table(documents):
     assert mix_sources(documents([(1, "a")]).where("false")).count() == 0
+
+
+def test_small_sources_come_near_their_targets(documents):
+    """Fifty documents of very different lengths leave a single coin far from most targets."""
+    rng = random.Random(9)
+    rows = [(i, "w " * int(rng.lognormvariate(4, 1)), "en", f"s{i % 12}") for i in range(600)]
+    planned = repetitions(documents(rows)).select("doc.source", "mix.*").collect()
+    for source in {r.source for r in planned}:
+        own = [r for r in planned if r.source == source]
+        assert sum(r.size * r.copies for r in own) == pytest.approx(own[0].target, rel=0.05)

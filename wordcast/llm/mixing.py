@@ -1,8 +1,9 @@
 """Mix sources to target weights by repeating or thinning their documents.
 
 Sizes are summed per source, each source gets a target share, and its repetition rate is target over size. A
-document is emitted floor(rate) times, plus once more with a probability equal to the fraction; the coin is a hash
-of the seed and the document's id, so reruns agree and no document depends on another.
+document is emitted floor(rate) times, plus once more with a probability equal to the fraction. The coin is a hash of
+a seed and the document's id, so reruns agree. Each source uses the seed, out of a fixed number, whose coins bring it
+nearest to its target.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from wordcast.session import stored
 WEIGHTS = (1, 2, 3)
 #: No source is taken more often than this.
 MOST_REPEATS = 3
+#: Seeds that are tried for each source.
+SEEDS = 48
 
 
 def word_count(text: str = "text") -> Column:
@@ -52,17 +55,38 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     )
 
 
+def _coin(seed: Column | int, doc_id: str) -> Column:
+    """A number from 0 to below 1."""
+    seed = F.lit(seed) if isinstance(seed, int) else seed
+    return F.pmod(F.xxhash64(seed, F.col(doc_id)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+
+
+def source_rates(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """``(source, source_size, target, rate, seed)`` from ``docs (doc_id, source, text)``, one row per source.
+
+    All seeds from ``seed`` on are tried in one pass over ids and sizes; the first of the nearest ones is taken."""
+    sized = stored(docs.select("doc_id", "source", word_count().alias("size")), "document-sizes")
+    share = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    share = stored(share.withColumn("rate", rate), "mix-targets")
+    fraction = F.col("rate") - F.floor("rate")
+    own = share.select(F.col("source").alias("of"), fraction.alias("fraction"))
+    drawn = [F.sum(F.when(_coin(seed + i, "doc_id") < F.col("fraction"), F.col("size")).otherwise(0)).alias(f"s{i}") for i in range(SEEDS)]
+    tried = sized.join(own, F.col("source").eqNullSafe(F.col("of"))).groupBy("of", "fraction").agg(*drawn)
+    misses = [F.struct(F.abs(F.col(f"s{i}") - F.col("fraction") * F.col("source_size")), F.lit(seed + i).alias("seed")) for i in range(SEEDS)]
+    chosen = share.join(tried, F.col("source").eqNullSafe(F.col("of")))
+    return chosen.select("source", "source_size", "target", "rate", F.array_min(F.array(*misses))["seed"].alias("seed"))
+
+
 def repetitions(docs: DataFrame, seed: int = 0) -> DataFrame:
     """``(doc, mix)``: each row of ``docs`` as a struct, with how often the mix takes it.
 
     ``mix`` holds ``size, source_size, target, copies``. A null source is a source of its own, a null text has size
-    0, and rows with the same id share their coin. The targets are written first, one row per source, so Spark
+    0, and rows with the same id share their coin. The rates are written first, one row per source, so Spark
     knows their size and broadcasts them only while they are small."""
-    sizes = docs.groupBy("source").agg(F.sum(word_count()).alias("source_size"))
-    share = stored(source_targets(sizes), "mix-targets").withColumnRenamed("source", "of")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    coin = F.pmod(F.xxhash64(F.lit(seed), F.col("doc.doc_id")), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    copies = F.floor(rate) + (coin < rate - F.floor(rate)).cast("long")
+    share = stored(source_rates(docs, seed), "mix-rates").withColumnRenamed("source", "of")
+    more = _coin(F.col("seed"), "doc.doc_id") < F.col("rate") - F.floor("rate")
+    copies = F.floor("rate") + more.cast("long")
     return (
         docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
         .join(share, F.col("doc.source").eqNullSafe(F.col("of")), "left")
