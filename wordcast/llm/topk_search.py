@@ -75,11 +75,12 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 10) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` best rows by inner product, all if there are fewer.
 
     Both inputs are ``(vec_id, weights)`` with whole numbers; a component that one side lacks counts as zero. Of
-    queries that repeat an id one is searched. Blocks are dealt by row number, so no id or vector fills one task."""
+    queries that repeat an id one is searched. Blocks are dealt by a hash of the
+    id, so a rerun of a lost task deals them alike."""
     queries = queries.groupBy("vec_id").agg(F.min("weights").alias("weights"))
     query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     row_blocks = max(1, -(-rows.count() // ROW_BLOCK))
-    number = F.monotonically_increasing_id()
+    number = F.xxhash64("vec_id")
 
     def dealt(side: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
         return side.withColumn(own, F.pmod(number, F.lit(blocks))).withColumn(
