@@ -58,34 +58,36 @@ def codewords(languages: int) -> np.ndarray:
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, np.ndarray] = {}
+    """``(lang, bucket, weight)``: the n-gram counts of each batch's texts, longer texts counting less a gram."""
     for batch in batches:
+        counts: dict[str, np.ndarray] = {}
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
             grams = n_grams(text)
             if len(grams):
                 own = counts.setdefault(lang, np.zeros(BUCKETS))
                 own += np.bincount(grams, minlength=BUCKETS) / len(grams) ** 0.5
-    if counts:
-        rows = [list(counts), [c.tobytes() for c in counts.values()]]
-        yield pa.RecordBatch.from_arrays([pa.array(r) for r in rows], ["lang", "counts"])
+        for lang, own in counts.items():
+            bucket = np.flatnonzero(own)
+            columns = [pa.array([lang] * len(bucket)), pa.array(bucket.astype(np.int32)), pa.array(own[bucket])]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "bucket", "weight"])
 
 
 def fit_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Learn from ``labelled (doc_id, text, lang)``; rows with a null text or lang teach nothing.
 
-    About ``per_language`` texts of each language are used, all if it has fewer. Their n-gram counts, one vector
-    for each language and task, are all that reaches the driver."""
+    About ``per_language`` texts of each language are used, all if it has fewer. Their n-gram counts are
+    added up by Spark; one vector for each language is all that reaches the driver."""
     known = labelled.where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, 0)), np.zeros((BUCKETS, 0)), np.zeros(0))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
     coin = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = known.where(coin < share[F.col("lang")]).select("lang", "text").coalesce(8)
-    counts = dict.fromkeys(sorted(sizes), 0.0)
-    for row in sample.mapInArrow(_counts, "lang string, counts binary").toLocalIterator():
-        counts[row["lang"]] = counts[row["lang"]] + np.frombuffer(row["counts"])
-    counts = {lang: c for lang, c in counts.items() if np.ndim(c)}
+    sample = known.where(coin < share[F.col("lang")]).select("lang", "text")
+    summed = sample.mapInArrow(_counts, "lang string, bucket int, weight double").groupBy("lang", "bucket").agg(F.sum("weight").alias("weight"))
+    counts: dict[str, np.ndarray] = {}
+    for lang, own in summed.toPandas().groupby("lang", sort=True):
+        counts[lang] = np.bincount(own["bucket"], own["weight"], BUCKETS)
     codes = codewords(len(counts))
     rates = np.array([(c + 0.5) / (c + 0.5).sum() for c in counts.values()]).reshape(-1, BUCKETS)
     ones, zeros = codes == 1, codes == -1
