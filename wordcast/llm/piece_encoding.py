@@ -18,6 +18,7 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,12 +74,15 @@ class PieceTable:
         cuts = (p for p in (PARTS, WORDS) if all(p.fullmatch(piece) for piece in self.ids))
         self.parts = next(cuts, re.compile(".+", re.S))
         self.words = WORDS if all(WORDS.fullmatch(piece) for piece in self.ids) else self.parts
-        #: The text of each id; bytes of a cut-up character stand as escapes until they are together.
-        self.texts = [""] * len(library)
+        #: The bytes of all ids' texts in a row, with where each begins and its length.
+        texts = [b""] * len(library)
         for i, piece in self.pieces.items():
-            self.texts[i] = piece.replace(SPACE, " ")
+            texts[i] = piece.replace(SPACE, " ").encode()
         for byte, i in self.bytes.items():
-            self.texts[i] = bytes([byte]).decode("utf-8", "surrogateescape")
+            texts[i] = bytes([byte])
+        self.text = np.frombuffer(b"".join(texts), np.uint8)
+        self.lengths = np.array([len(t) for t in texts])
+        self.starts = np.cumsum(self.lengths) - self.lengths
         self.neighbours = Memory(self._neighbours)
         self.part_ids = Memory(self._part_ids)
         self.word_ids = Memory(lambda word: b"".join(map(self.part_ids.__getitem__, self.parts.findall(word))))
@@ -128,11 +132,25 @@ class PieceTable:
         marked = SPACE + text.replace(" ", SPACE)
         return np.frombuffer(b"".join(map(self.word_ids.__getitem__, self.words.findall(marked))), np.int32)
 
+    def decode_lists(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids, without the space that encoding puts first. Null counts as no ids."""
+        ids = lists.flatten().to_numpy(zero_copy_only=False)
+        counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        data = self.text[np.arange(lengths.sum()) + np.repeat(self.starts[ids] - ends + lengths, lengths)]
+        borders = np.r_[0, ends][np.r_[0, np.cumsum(counts)]]
+        firsts = borders[:-1][borders[1:] > borders[:-1]]
+        spaces = firsts[data[firsts] == ord(" ")]
+        data, borders = np.delete(data, spaces), borders - np.searchsorted(spaces, borders)
+        found = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(data)])
+        try:
+            return found.cast(pa.string())
+        except pa.ArrowInvalid:  # bytes that form no character
+            return pa.array([text.decode("utf-8", "mark_each") for text in found.to_pylist()], pa.string())
+
     def decode(self, ids: list[int]) -> str:
-        """The text of the ids, without the space that encoding puts first."""
-        text = "".join(map(self.texts.__getitem__, ids))
-        text = text.encode("utf-8", "surrogateescape").decode("utf-8", "mark_each")
-        return text.removeprefix(" ")
+        return self.decode_lists(pa.array([ids], pa.list_(pa.int32())))[0].as_py()
 
 
 @lru_cache(maxsize=1)
@@ -140,18 +158,15 @@ def piece_table(model: bytes) -> PieceTable:
     return PieceTable(model)
 
 
-def _mapped(rows: DataFrame, name: str, source: str, kind: str, make: Callable[[], Callable]) -> DataFrame:
-    """``rows`` with the column ``name`` made from ``source`` by the function that ``make`` gives each task."""
+def _mapped(rows: DataFrame, name: str, source: str, kind: str, function: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """``rows`` with the column ``name`` made from ``source`` by a function of a whole array."""
     others = [F.col(f"`{c}`") for c in rows.columns if c != name]
-    arrow = {"array<int>": pa.list_(pa.int32()), "string": pa.string()}[kind]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        function = make()
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
                 part = batch.slice(start, 200)
-                made = pa.array([function(x.as_py()) for x in part["from"]], arrow)
-                yield pa.RecordBatch.from_arrays([part["row"], made], ["row", "made"])
+                yield pa.RecordBatch.from_arrays([part["row"], function(part["from"])], ["row", "made"])
 
     packed = rows.select(F.struct(*others).alias("row"), F.col(f"`{source}`").alias("from"))
     schema = packed.select("row").withColumn("made", F.lit(None).cast(kind)).schema
@@ -163,12 +178,16 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", tokens: str
 
     ``model`` is the content of a SentencePiece BPE model file with byte fallback. A null or empty text has no ids;
     characters outside the vocabulary become their UTF-8 bytes."""
-    return _mapped(docs, tokens, text, "array<int>", lambda: lambda x: piece_table(model).encode(x or ""))
+
+    def encode(texts: pa.Array) -> pa.Array:
+        return pa.array([piece_table(model).encode(x.as_py() or "") for x in texts], pa.list_(pa.int32()))
+
+    return _mapped(docs, tokens, text, "array<int>", encode)
 
 
 def decode_pieces(docs: DataFrame, model: bytes, tokens: str = "tokens", text: str = "decoded") -> DataFrame:
     """``docs`` with a column ``text`` (replacing one of that name): the text of the ids. Null counts as no ids."""
-    return _mapped(docs, text, tokens, "string", lambda: lambda ids: piece_table(model).decode(ids or []))
+    return _mapped(docs, text, tokens, "string", lambda ids: piece_table(model).decode_lists(ids))
 
 
 def model_file(folder: str | None = None) -> bytes:
