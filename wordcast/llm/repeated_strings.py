@@ -362,25 +362,34 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text. It may cut a character in two. Null is empty; texts shorter than WINDOW are kept whole; all copies of a
     repeated row are removed alike."""
     docs = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("print"))
-    spans = repeated_spans(docs).groupBy("doc_id", "print").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    # Texts that occur several times go as a whole. One copy of each is searched, for what others share with it.
+    long = docs.where(F.octet_length("text") >= WINDOW).select("doc_id", "print", F.monotonically_increasing_id().alias("row"))
+    groups = long.groupBy("print").agg(F.count(F.lit(1)).alias("copies"), F.min_by("doc_id", "row").alias("searched"))
+    copied = stored(groups.where("copies > 1").select(F.col("print").alias("copied"), "searched"), "copied-texts")
+    marked = docs.join(copied, F.col("print") == F.col("copied"), "left")
+    once = marked.where(F.col("copied").isNull() | F.col("doc_id").eqNullSafe(F.col("searched"))).select("doc_id", "text", "print")
+    spans = repeated_spans(once).groupBy("doc_id", "print").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     spans = stored(spans, "repeated-spans").withColumnsRenamed({"doc_id": "of", "print": "of_print"})
     same = (F.col("print") == F.col("of_print")) & F.col("doc_id").eqNullSafe(F.col("of"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [(text or "").encode() for text in batch["text"].to_pylist()]
-            lists = ([(s["start"], s["end"]) for s in row or ()] for row in batch["spans"].to_pylist())
+            rows = zip(texts, batch["whole"].to_pylist(), batch["spans"].to_pylist())
+            lists = [[(0, len(text))] if whole else [(s["start"], s["end"]) for s in spans or ()] for text, whole, spans in rows]
             kept, runs = zip(*map(remove_spans, texts, lists)) if texts else ((), ())
             columns = [pa.array([len(t) for t in texts], pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_bytes", "n_runs", "kept"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    joined = docs.join(spans, same, "left").select("doc_id", "text", "spans")
+    joined = marked.join(spans, same, "left").select("doc_id", "text", "spans", F.col("copied").isNotNull().alias("whole"))
     return joined.mapInArrow(run, f"doc_id {kind}, n_bytes long, n_runs long, kept binary")
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of every document without the long strings that occur elsewhere, as counts and a digest."""
+    """What is left of every document without the long strings that occur elsewhere, with counts and a digest.
+
+    A character that was cut in two stands as replacement marks in ``kept_text``, but not in the digest."""
     found = remove_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     return found.select(
         "doc_id",
@@ -388,4 +397,5 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.col("n_runs").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"),
     )
