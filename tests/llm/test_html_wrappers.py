@@ -127,5 +127,22 @@ def test_every_page_of_a_large_host_counts(spark):
     assert {r.page_id: r.text for r in extract_articles(pages).collect()} == want
 
 
+@pytest.mark.parametrize("count", [2, 7, 8, 60])
+def test_headings_that_all_articles_share_stay(spark, count):
+    page = "<article><h1>Cake {0}</h1><h2>Ingredients</h2><p>{0} eggs</p><div><h2>Method</h2></div><p>Stir {0} times</p></article>"
+    rows = spark.createDataFrame([(i, "http://a.example/", page.format(i)) for i in range(count)], "page_id long, url string, html string")
+    want = {i: f"Cake {i}\nIngredients\n{i} eggs\nMethod\nStir {i} times" for i in range(count)}
+    assert {r.page_id: r.text for r in extract_articles(rows).collect()} == want
+
+
+@pytest.mark.parametrize("count", [4, 7, 12])
+def test_template_parts_go_without_telling_names(spark, count):
+    page = """<div class=gdpr><p>We set small files</p><p>Fine</p></div><div class=post><h1>Title {0}</h1><h2>In short</h2>
+    <p>Story {0}</p></div><ul class=top-stories><li>One</li><li>Two</li></ul>"""
+    rows = spark.createDataFrame([(i, "http://a.example/", page.format(i)) for i in range(count)], "page_id long, url string, html string")
+    for r in extract_articles(rows).collect():
+        assert r.text.replace("In short\n", "") == f"Title {r.page_id}\nStory {r.page_id}"
+
+
 def test_empty_table(spark):
     assert extract_articles(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

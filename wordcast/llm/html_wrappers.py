@@ -28,8 +28,14 @@ GROUP = 100
 WIDEST = 100
 #: Elements nested more deeply than this lie beside each other, as in browsers.
 DEEPEST = 200
-#: Text is the template's own if so many different pages have it and none has another in its place.
-FIXED_PAGES = 8
+#: Characters up to which the texts of a repeated group are kept as one text of several lines.
+LISTED = 1000
+#: Text is the template's own if so many different pages have it and none has another in its place: all text of a part,
+#: as in a notice or a list of links, or a single text beside others that vary. In an article element only optional parts
+#: can be the template's, as headings may well be the same in all articles.
+FIXED_PARTS, FIXED_PAGES = 3, 8
+#: Parts that hold blocks.
+CONTAINERS = set("div section ul ol dl table details figure center".split())
 
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"""
@@ -249,6 +255,8 @@ def merge(one: Part | Text, other: Part | Text, same_page: bool = False) -> Part
     flags = {"many": one.many or other.many, "maybe": one.maybe or other.maybe}
     if isinstance(one, Text):
         text = one.text if one.text == other.text else None
+        if same_page and one.pages == other.pages == 1 and one.text and other.text and len(one.text + other.text) < LISTED and not text:
+            text = f"{one.text}\n{other.text}"  # a list may be the template's as a whole
         return Text(text, one.size + other.size, max(one.pages, other.pages) if same_page else one.pages + other.pages, **flags)
     items: list[Part | Text] = []
     kinds = [i.kind for i in one.items], [i.kind for i in other.items]
@@ -314,14 +322,44 @@ def article_paths(wrapper: Part) -> list[str]:
     return ["/".join(p) for p in innermost or paths] or [""]
 
 
+def _least_pages(part: Part | Text) -> float:
+    """How many pages at least have each text of a part; 0 if one of its texts varies."""
+    if isinstance(part, Text):
+        return 0 if part.text is None else part.pages
+    return min(map(_least_pages, part.items), default=float("inf"))
+
+
 def fixed_texts(part: Part | Text) -> Iterator[str]:
-    """Texts of the template itself: the same in all of many different pages."""
+    """Texts of the template itself, outside article elements."""
     if isinstance(part, Text):
         if part.text is not None and part.pages >= FIXED_PAGES:
-            yield part.text
-    elif not _beside(part):
+            yield from part.text.split("\n")
+    elif not _beside(part) and part.name.partition(".")[0] not in ARTICLE:
+        if part.name.partition(".")[0] in CONTAINERS and _least_pages(part) >= FIXED_PARTS:
+            yield from _all_texts(part)
+        else:
+            for item in part.items:
+                yield from fixed_texts(item)
+
+
+def notices(part: Part | Text, inside: bool = False) -> Iterator[str]:
+    """Texts of the template's own parts in article elements."""
+    if isinstance(part, Text) or _beside(part):
+        return
+    kind = part.name.partition(".")[0]
+    if inside and part.maybe and kind in CONTAINERS and _least_pages(part) >= FIXED_PAGES:
+        yield from _all_texts(part)
+    else:
+        for item in part.items:
+            yield from notices(item, inside or kind in ARTICLE)
+
+
+def _all_texts(part: Part | Text) -> Iterator[str]:
+    if isinstance(part, Text):
+        yield from part.text.split("\n")
+    else:
         for item in part.items:
-            yield from fixed_texts(item)
+            yield from _all_texts(item)
 
 
 def _at(part: Part, path: list[str]) -> Iterator[Part]:
@@ -332,28 +370,30 @@ def _at(part: Part, path: list[str]) -> Iterator[Part]:
             yield from _at(item, path[1:])
 
 
-def _texts(part: Part | Text, fixed: set[str]) -> Iterator[str]:
+def _texts(part: Part | Text, fixed: set[str], inside: set[str]) -> Iterator[str]:
+    """Texts of a part without the template's own: ``fixed`` ones, or those ``inside`` articles."""
     if isinstance(part, Text):
         if part.text not in fixed:
             yield part.text
     elif not _beside(part) and not (part.name.partition(".")[0] == "header" and not _has_heading(part)):
+        own = inside if part.name.partition(".")[0] in ARTICLE else fixed
         for item in part.items:
-            yield from _texts(item, fixed)
+            yield from _texts(item, own, inside)
 
 
 def _has_heading(part: Part) -> bool:
     return any(isinstance(i, Part) and (re.match("h[1-6]", i.name) or _has_heading(i)) for i in part.items)
 
 
-def main_text(page: str | None, paths: list[str] | None = None, fixed: list[str] | None = None) -> str:
-    """The article of a page, one line for each block. ``paths`` and ``fixed`` come from the host's wrapper; a page
-    that doesn't fit it, or has none, is its own wrapper."""
+def main_text(page: str | None, paths: list[str] | None = None, fixed: list[str] | None = None, inside: list[str] | None = None) -> str:
+    """The article of a page, one line for each block. ``paths`` and the template's texts, ``fixed`` and ``inside``
+    articles, come from the host's wrapper; a page that doesn't fit it, or has none, is its own wrapper."""
     root = parse(page or "")
-    template = set(fixed or [])
-    for places, known in ((paths or [], template), (None, template), (None, set())):
+    template = set(fixed or []), set(inside or [])
+    for places, known in ((paths or [], template), (None, template), (None, (set(), set()))):
         places = article_paths(root) if places is None else places
         found = {id(part): part for place in places for part in _at(root, place.split("/") if place else [])}
-        lines = [line for part in found.values() for line in _texts(part, known)]
+        lines = [line for part in found.values() for line in _texts(part, *known)]
         if lines:
             return "\n".join(lines)
     return ""
@@ -409,21 +449,22 @@ def _unpack(data: bytes) -> Part:
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """``(host, wrapper, paths, fixed)`` for every host of ``pages (host, html)``.
+    """``(host, wrapper, paths, fixed, inside)`` for every host of ``pages (host, html)``.
 
     All pages of a host are aligned, copies once. Large hosts are dealt over groups by the pages' hashes; the groups'
     wrappers are then aligned like pages, again in groups, until each host has one. A host's pages without text, or
     copies of one page, give a wrapper that fits them."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.string())]
+        kinds = [pa.string(), pa.string(), *[pa.list_(pa.string())] * 3]
         for batch in batches:
             rows = []
             for host, data in zip(batch["host"].to_pylist(), batch["data"]):
                 wrapper = _unpack(data.as_py())
-                rows.append((host, expression(wrapper), article_paths(wrapper), sorted(set(fixed_texts(wrapper)))))
+                texts = (sorted(set(own(wrapper))) for own in (fixed_texts, notices))
+                rows.append((host, expression(wrapper), article_paths(wrapper), *texts))
             columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays(columns, ["host", "wrapper", "paths", "fixed"])
+            yield pa.RecordBatch.from_arrays(columns, ["host", "wrapper", "paths", "fixed", "inside"])
 
     known = pages.where("html is not null").select("host", F.xxhash64("host", "html").alias("nth"), F.col("html").alias("data"))
     groups = F.ceil(F.approx_count_distinct("nth") / GROUP).alias("groups")
@@ -436,7 +477,7 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
         left = -(-left // GROUP)
         merged = F.floor(F.col("part") / GROUP).alias("part")
         wrappers = _aligned(wrappers.select("host", merged, F.col("part").alias("nth"), "data"), _unpack)
-    return wrappers.mapInArrow(describe, "host string, wrapper string, paths array<string>, fixed array<string>")
+    return wrappers.mapInArrow(describe, "host string, wrapper string, paths array<string>, fixed array<string>, inside array<string>")
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -445,11 +486,11 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     Null html is empty. Pages without a host share a wrapper. The wrappers are written first, so Spark knows their
     size and can split the join at a host with very many pages."""
     hosted = pages.select("page_id", "url", "html", host_of().alias("host"))
-    wrappers = stored(host_wrappers(hosted.select("host", "html")), "wrappers").select("host", "paths", "fixed")
+    wrappers = stored(host_wrappers(hosted.select("host", "html")), "wrappers").select("host", "paths", "fixed", "inside")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(*(x.as_py() for x in row)) for row in zip(batch["html"], batch["paths"], batch["fixed"])]
+            texts = [main_text(*(x.as_py() for x in row)) for row in zip(*(batch[c] for c in ("html", "paths", "fixed", "inside")))]
             columns = [batch["page_id"], batch["url"], pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text"])
 
