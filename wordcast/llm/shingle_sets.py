@@ -214,11 +214,14 @@ def near_equal_texts(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("print"))
     rows = stored(texts.mapInArrow(_keyed, schema), "shingle-keys")
     some = rows.where("n_shingles > 0")
-    one = some.groupBy("node").agg(*[F.min(c).alias(c) for c in ("doc_id", "print", "n_shingles")])
-    names = stored(one.withColumnRenamed("doc_id", "least"), "distinct-shingle-sets")
+    row = F.min(F.struct("doc_id", "print")).alias("row")
+    one = some.groupBy("node").agg(F.min("doc_id").alias("least"), row, F.first("n_shingles").alias("n_shingles"))
+    names = stored(one, "distinct-shingle-sets")
     members = stored(set_clusters(some).join(names, "node").drop("least"), "shingle-clusters")
-    # Only sets that share a group with another are made again, from one text each.
-    again = texts.select("text", "print").join(members.select("node", "print"), "print").dropDuplicates(["print"])
+    # Only sets that share a group with another are made again, from one row each. That is a fixed share of the texts,
+    # too much to broadcast.
+    of_row = (F.col("print") == F.col("row.print")) & F.col("doc_id").eqNullSafe(F.col("row.doc_id"))
+    again = texts.join(members.select("node", "row").hint("merge"), of_row).dropDuplicates(["node"])
     sets = again.select("node", "text").mapInArrow(_sets, "node long, shingles binary")
     found = components(cluster_links(stored(members.join(sets, "node"), "clustered-sets")))
     named = stored(names.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "named-sets")
