@@ -54,15 +54,13 @@ def test_bursts_equal_the_best_choice_of_days(spark):
 
 def unpruned(x, y, price):
     """The cheapest cut by trying every last segment."""
-    costs = segments.LineCosts(x, y)
     best = {0: (0.0, 0, ())}
     for end in range(7, len(x) + 1):
-        options = [
-            (best[s][0] + float(np.polynomial.polynomial.polyfit(x[s:end], y[s:end], 1, full=True)[1][0].sum()) + price, best[s][1] + 1, (*best[s][2], s))
-            for s in range(end - 6) if s in best
-        ]
+        options = []
+        for s in filter(best.get, range(end - 6)):
+            rest = np.polynomial.polynomial.polyfit(x[s:end], y[s:end], 1, full=True)[1][0].sum()
+            options.append((best[s][0] + float(rest) + price, best[s][1] + 1, (*best[s][2], s)))
         best[end] = min(options, key=lambda o: (round(o[0], 6), o[1]))
-    assert costs is not None
     return list(best[len(x)][2])
 
 
@@ -87,4 +85,5 @@ def test_regions_are_cut_apart(spark):
     assert [round(r[4], 6) for r in got if r[0] in "AABB"] == [10.0, -7.0, 0.0]
     assert got[3] == ("CC", START, START, 1, None) and got[4][3:] == (2, 2.0)
     larger = segments.series_breaks(table.selectExpr("state", "day", "value * 3 as value"))
-    assert sorted((*r[:4], None if r[4] is None else round(r[4] / 3, 6)) for r in larger.collect()) == [(*r[:4], None if r[4] is None else round(r[4], 6)) for r in got]
+    for one, three in zip(got, sorted(tuple(r) for r in larger.collect()), strict=True):
+        assert one[:4] == three[:4] and (one[4] is three[4] is None or round(three[4] / 3 - one[4], 6) == 0)

@@ -46,7 +46,10 @@ def word_bursts(counts: DataFrame) -> DataFrame:
         gain = day["n"] * math.log(2) + (day["total"] - day["n"]) * F.col("other")
         between = (day["upto"] - day["total"] - state["upto"]) * F.col("other")
         one = F.struct(day["day"].alias("first"), day["day"].alias("last"), day["n"].alias("n"), gain.alias("gain"))
-        begun = F.struct((calm["value"] + gain - F.col("price")).alias("value"), (calm["less"] - 1).alias("less"), calm["bursts"].alias("bursts"), one.alias("open"))
+        begun = F.struct(
+            (calm["value"] + gain - F.col("price")).alias("value"), (calm["less"] - 1).alias("less"),
+            calm["bursts"].alias("bursts"), one.alias("open"),
+        )
         longer = F.struct(
             burst["open"]["first"].alias("first"), day["day"].alias("last"),
             (burst["open"]["n"] + day["n"]).alias("n"), (burst["open"]["gain"] + between + gain).alias("gain"),
