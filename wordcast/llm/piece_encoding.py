@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Remembered words, parts and pairs of each worker, and as many again that were in use before.
 REMEMBERED = 250_000
+#: Below the score of every piece.
+NEVER = float("-inf")
 #: Where no piece crosses the border: before spaces, and there or between letters and other characters.
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 PARTS = re.compile(rf"{SPACE}*(?:[^\W\d_¹²³]+|(?:(?!{SPACE})[\W\d_¹²³])+)|{SPACE}+")
@@ -83,22 +85,61 @@ class PieceTable:
         self.text = np.frombuffer(b"".join(texts), np.uint8)
         self.lengths = np.array([len(t) for t in texts])
         self.starts = np.cumsum(self.lengths) - self.lengths
+        self.borders = Memory(self._borders)
         self.neighbours = Memory(self._neighbours)
         self.part_ids = Memory(self._part_ids)
         self.word_ids = Memory(lambda word: b"".join(map(self.part_ids.__getitem__, self.parts.findall(word))))
 
-    def _neighbours(self, pair: tuple[int, int]) -> bool:
-        """Whether merging the text of the two tokens ends in just these two: best score first, then leftmost."""
-        want = [self.pieces[i] for i in pair]
-        symbols = list("".join(want))
-        while len(symbols) > 2:
-            joined = [self.scores.get(a + b) for a, b in zip(symbols, symbols[1:])]
-            best = max((s for s in joined if s is not None), default=None)
-            if best is None:
-                return False
+    def _merges(self, symbols: list[str]) -> Iterator[tuple[int, float]]:
+        """Merge ``symbols`` in place, best score first, then leftmost; gives each merge's place and score."""
+        while len(symbols) > 1:
+            joined = [self.scores.get(a + b, NEVER) for a, b in zip(symbols, symbols[1:])]
+            best = max(joined)
+            if best == NEVER:
+                return
             at = joined.index(best)
+            yield at, best
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == want and "".join(want) not in self.scores
+
+    def _borders(self, token: int) -> tuple[list, list] | None:
+        """The first and the last symbols of a token while it is merged, each with the score of the merge that ends it.
+
+        None if the scores rise on the way, or merging doesn't end in this token."""
+        symbols, firsts, lasts, before = list(self.pieces[token]), [], [], float("inf")
+        for at, score in self._merges(symbols):
+            if score > before:
+                return None
+            before = score
+            if at == 0:
+                firsts.append((symbols[0], score))
+            if at == len(symbols) - 2:
+                lasts.append((symbols[-1], score))
+        whole = [(symbols[0], NEVER)]
+        return (firsts + whole, lasts + whole) if len(symbols) == 1 else None
+
+    def _neighbours(self, pair: tuple[int, int]) -> bool:
+        """Whether merging the text of the two tokens ends in just these two.
+
+        It does unless two symbols that meet at the border join before a merge on their own side takes one of them."""
+        one, other = (self.borders[token] for token in pair)
+        if not one or not other:
+            want = [self.pieces[token] for token in pair]
+            symbols = list("".join(want))
+            for _ in self._merges(symbols):
+                pass
+            return symbols == want
+        lefts, rights = iter(one[1]), iter(other[0])
+        (left, left_ends), (right, right_ends) = next(lefts), next(rights)
+        while True:
+            joined = self.scores.get(left + right, NEVER)
+            if joined > left_ends and joined >= right_ends:
+                return False
+            if left_ends == right_ends == NEVER:
+                return True
+            if left_ends >= right_ends:
+                left, left_ends = next(lefts)
+            else:
+                right, right_ends = next(rights)
 
     def _part_ids(self, part: str) -> bytes:
         """The ids as packed 32-bit numbers, which join fast and leave the garbage collector nothing to follow."""
@@ -113,11 +154,12 @@ class PieceTable:
 
     def _run_ids(self, run: str) -> list[int]:
         last: list[tuple[int, int] | None] = [None] * (len(run) + 1)
+        neighbours, settled = self.neighbours, -1
         for end, token in self.automaton.iter(run):
-            if last[end + 1] is None:
+            if end != settled:
                 start = end + 1 - token[1]
-                if not start or self.neighbours[last[start][0], token[0]]:
-                    last[end + 1] = token
+                if not start or neighbours[last[start][0], token[0]]:
+                    last[end + 1], settled = token, end
         found, end = [], len(run)
         while end:
             token, length = last[end]
