@@ -94,14 +94,16 @@ def predictive_words_from_posts(spark: SparkSession, tables_dir: str, n_terms: i
 
     Scored days are posting days with a label; no date floor and no count threshold."""
     inp = Inputs(spark, tables_dir)
-    # Counted once and reused by the ranking and the scoring, instead of tokenizing every post twice.
-    counts = stored(_daily_counts(inp), "post-word-counts")
+    # Counted once and reused by the ranking and the scoring. A posting day is kept as a row without a term, so both
+    # come from one shuffle of the posts.
+    days = text.posting_days(inp.clean_posts).select("day", F.lit(None).cast("string").alias("term"), F.lit(0).cast("long").alias("n"))
+    kept = stored(_daily_counts(inp).unionByName(days), "post-word-counts")
+    counts = kept.where("term is not null")
     totals = counts.groupBy("term").agg(F.sum("n").alias("total"))
     top = terms.top_terms(totals.withColumnRenamed("total", "n"), n_terms).select("term", F.col("n").alias("total"))
     top = materialize(top)
-    labels = labelled_days(inp.national).join(text.posting_days(inp.clean_posts), "day", "inner").select(
-        "day", F.col("label").alias("y")
-    )
+    posting_days = kept.where("term is null").select("day")
+    labels = labelled_days(inp.national).join(posting_days, "day", "inner").select("day", F.col("label").alias("y"))
     cells = counts.join(top.select("term"), "term", "left_semi").select("day", "term", F.col("n").alias("x"))
     scores = selection.f_scores(cells, materialize(labels), top.select("term"))
     return top.join(scores, "term", "inner").select("term", "total", "f_value", "p_value")
