@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -55,6 +56,21 @@ def test_word_selection_on_a_sample(spark, made, folder, tmp_path):
     assert spark.read.parquet(str(tmp_path / "candidate_scores")).count() == len(WORDS) + 1
 
 
+def test_predictive_post_words(spark, tmp_path):
+    made = Made()
+    labels = made.labelled()
+    wordless = sorted(labels)[30]
+    made.posts = {i: (day, [] if day == wordless else own) for i, (day, own) in made.posts.items()}
+    totals = made.daily_words()
+    days = [d for d in totals if d in labels]
+    assert wordless in days and not totals[wordless]
+    got = words.predictive_words_from_posts(spark, made.write(spark, tmp_path)).collect()
+    assert {r.term: r.total for r in got} == sum(totals.values(), Counter())
+    for r in got:
+        want = f_score([totals[d][r.term] for d in days], [labels[d][1] for d in days])
+        assert r.f_value == pytest.approx(float(want))
+
+
 def test_word_selection_before_the_cutoff(spark, made, folder):
     days = sorted(made.labelled())
     before = [d for d in made.daily_totals() if d < days[len(days) * 4 // 5]]
