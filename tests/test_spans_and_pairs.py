@@ -62,6 +62,17 @@ def test_sudden_pairs_equal_full_counting(spark):
     assert len(got) == len(set(got)) and set(got) == want and any("storm" in r for r in want)
 
 
+def test_pairs_are_the_same_in_however_many_parts_their_words_are(spark):
+    rng = random.Random(3)
+    days = [dt.date(2024, 3, 4) + dt.timedelta(i // 20) for i in range(600)]
+    posts = [(d, {f"w{rng.randrange(30)}" for _ in range(6)} | ({"flood", "rain"} if 400 < i < 430 else set())) for i, d in enumerate(days)]
+    tokens = spark.createDataFrame([(i, d, w) for i, (d, own) in enumerate(posts) for w in own], "post_id long, day date, term string")
+    sizes = spark.createDataFrame(list(Counter(d - dt.timedelta(d.weekday()) for d in days).items()), "week date, p long")
+    got = pairs.sudden_pairs(pairs.weekly_words(tokens), sizes, part_words=7).collect()
+    want = brute_force(posts)
+    assert {(*tuple(r)[:5], round(r.lift, 9)) for r in got} == want and len(got) == len(want) > 0
+
+
 def test_job_on_given_tables(spark, odd):
     got = words.sudden_word_pairs(spark, odd)
     assert got.columns == ["week", "term_a", "term_b", "n", "before", "lift"]
