@@ -22,6 +22,7 @@ from wordcast.streaming.tables import BatchTable, summed
 from wordcast.streaming.term_totals import read_term_count_stream, start_term_totals_stream, stored_totals
 from wordcast.streaming.word_counts import (
     IncrementalWordCounts,
+    PostChanges,
     daily_counts,
     post_changes,
     quarantine,
@@ -135,6 +136,26 @@ def test_word_count_stream_takes_back_replaced_copies_and_survives_a_stop(spark,
     assert quarantine(spark, root).rows().count() == 1
 
 
+def test_changes_hold_only_what_a_batch_adds_and_replaces(spark, tmp_path):
+    table = PostChanges.table(spark, str(tmp_path))
+    day = dt.date(2024, 3, 1)
+    copies = lambda *rows: spark.createDataFrame(rows, "post_id long, fetched long, day date, text string")
+    table.add(copies((1, 10, day, "one"), (2, 10, day, "two"), (2, 11, day, "two b"), (3, 10, None, "undated"), (4, 10, day, "four")), 0)
+    assert rows_of(PostChanges.of_last_batch(table)) == [(day, "four", 1), (day, "one", 1), (day, "two b", 1)]
+    table.add(copies((1, 12, None, "one"), (2, 9, day, "old"), (3, 12, day, "dated"), (4, 10, day, "four"), (5, 10, day, "new"), (5, 10, day, "new")), 1)
+    for again in (table, PostChanges.table(spark, str(tmp_path))):
+        assert rows_of(PostChanges.of_last_batch(again)) == [(day, "dated", 1), (day, "new", 1), (day, "one", -1)]
+
+
+def test_merged_folders_are_rarely_written_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wordcast.streaming.tables.MOST_BATCHES", 3)
+    table = BatchTable(spark, f"{tmp_path}/t", "term string, n bigint", summed("term"))
+    for i in range(11):
+        table.add(spark.createDataFrame([("a", 1)], "term string, n bigint"), i)
+    assert table.spans == BatchTable(spark, f"{tmp_path}/t", "term string, n bigint", summed("term")).spans == [(0, 8), (9, 9), (10, 10)]
+    assert rows_of(table.rows()) == [("a", 11)] and rows_of(table.before(10)) == [("a", 1), ("a", 9)]
+
+
 def test_forecasts_follow_late_posts_and_late_figures(spark, tmp_path, stops):
     words = spark.createDataFrame([(0, "masks"), (1, "cases")], "idx int, term string")
     model = spark.createDataFrame([(1, 1.0, [10.0, 100.0, 1000.0])], "members int, intercept double, coef array<double>")
