@@ -42,9 +42,8 @@ def start_trend_stream(posts_stream: DataFrame, stop_words: DataFrame, root: str
     counts, trends = daily_counts(spark, root), trend_table(spark, root)
 
     def rate(batch: DataFrame, batch_id: int) -> None:
-        changed = signed_counts(batch, stop_words)
-        counts.add(changed, batch_id)
-        words = changed.select("term").distinct()
+        counts.add(signed_counts(batch, stop_words), batch_id)
+        words = counts.latest().select("term").distinct()
         rated = word_heat(counts.rows().join(words, "term", "left_semi")).where(F.col("heat") >= LEAST_HEAT)
         mark = F.lit(batch_id).cast("bigint")
         trends.add(words.withColumn("rated", mark).join(rated, "term", "left").select(*[part.split()[0] for part in TRENDS.split(", ")]), batch_id)
