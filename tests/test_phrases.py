@@ -8,8 +8,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from wordcast.operators import phrases
+from wordcast.operators import phrases, selection
 from wordcast.plans import words
 
 
@@ -53,6 +54,24 @@ def test_phrases_equal_full_counting(spark):
     assert {(r.day, r.term): r.x for r in phrases.daily_phrases(runs, got).collect()} == daily
 
 
+def test_words_move_once_and_few_named_words_are_enough(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "NAMED", 3)
+    rng, day = random.Random(5), dt.date(2024, 5, 1)
+    texts = [[rng.choice(["stay", "home", "save", "lives", "zz", "now"]) for _ in range(6)] for _ in range(80)]
+    rows = [(i, day + dt.timedelta(i % 5), p, w) for i, t in enumerate(texts) for p, w in enumerate(t)]
+    runs = phrases.word_runs(spark.createDataFrame(rows, "post_id long, day date, pos int, term string"), ["post_id", "day"])
+    runs = runs.localCheckpoint()
+    labels = spark.createDataFrame([(day + dt.timedelta(i), y) for i, y in enumerate([5, 9, 2, 7])], "day date, y long")
+    got = phrases.bound_phrases(runs, surprise=0.5, labels=labels)
+    want = brute_force(texts, surprise=0.5)
+    assert {r.phrase: (r.n, r.g2) for r in got.collect()} == want and len(want) > 10
+    scores = selection.f_scores(phrases.daily_phrases(runs, got), labels, got.select(F.col("phrase").alias("term")))
+    sums = selection.score_sums(got.drop("n"), labels)
+    assert {r.phrase: (r.n, r.f_value) for r in sums.collect()} == {r.term: (r.n, r.f_value) for r in scores.collect()}
+    plan = phrases._counted_days(runs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_job_scores_its_phrases(spark, odd):
     got = words.predictive_phrases(spark, odd).collect()
     assert got and all(r.n >= 3 and r.g2 >= 10.83 and 2 <= len(r.phrase.split(" ")) <= 4 for r in got)
