@@ -16,6 +16,7 @@ from wordcast.operators import text
 from wordcast.operators.terms import term_totals
 from wordcast.sources import schemas
 from wordcast.sources.ingest import clean_daily_cases, clean_posts, clean_term_counts
+from wordcast.streaming import forecast
 from wordcast.streaming.forecast import forecast_table, start_forecast_stream
 from wordcast.streaming.series import SeriesRevisions, read_publications_stream, start_series_stream
 from wordcast.streaming.tables import BatchTable, summed
@@ -216,3 +217,15 @@ def test_term_totals_stream_counts_every_row_of_a_file_once(spark, tmp_path, del
     got = stored_totals(spark, f"{tmp_path}/out")
     assert rows_of(got) == rows_of(want) == [("cases", 8), ("flu", 5)]
     assert spark.read.parquet(f"{tmp_path}/out/quarantine/batch=*").count() == 2
+
+
+def test_the_post_model_is_fitted_on_counts_of_listed_words_only(spark, monkeypatch):
+    counted, vectors = [], forecast.terms.daily_vectors
+    monkeypatch.setattr(forecast.terms, "daily_vectors", lambda counts, *rest: counted.append(counts) or vectors(counts, *rest))
+    days = [dt.date(2024, 5, 1) + dt.timedelta(i) for i in range(12)]
+    posts = spark.createDataFrame([(day, "mask " * (i % 4 + 1) + "other words") for i, day in enumerate(days)], "day date, text string")
+    stops = spark.createDataFrame([("the",)], "term string")
+    words = spark.createDataFrame([(0, "mask"), (1, "unused")], "idx int, term string")
+    national = spark.createDataFrame([(day, 10 + i * i % 7) for i, day in enumerate(days)], "day date, value long")
+    assert len(forecast.fit_post_model(posts, stops, words, national, k=2).first()["coef"]) == 3
+    assert {r.term: r.n for r in counted[0].groupBy("term").agg({"n": "sum"}).withColumnRenamed("sum(n)", "n").collect()} == {"mask": 30}

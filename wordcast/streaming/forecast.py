@@ -34,7 +34,7 @@ def fit_post_model(clean_posts: DataFrame, stop_words: DataFrame, words: DataFra
                    k: int = SHARDS, train_fraction: float = 0.8) -> DataFrame:
     """``(members, intercept, coef)``: the averaged linear ensemble over post-count features, fitted on the
     chronologically first ``train_fraction`` of labelled days."""
-    counts = text.daily_word_counts(clean_posts, stop_words, min_len=MIN_LEN)
+    counts = text.daily_word_counts(clean_posts, stop_words, MIN_LEN, words)
     vectors = terms.daily_vectors(counts, words, words.count())
     labels = series.labelled_days(national).select("day", "label")
     rows = with_value(vectors, national).join(labels, "day")
