@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from wordcast.llm import repeated_strings
-from wordcast.llm.repeated_strings import WINDOW, common_prefixes, remove_repeats, shards, suffix_array, _merge
+from wordcast.llm.repeated_strings import WINDOW, common_prefixes, remove_repeats, shards, suffix_array, _cut_pieces, _merge
 
 
 def brute(texts):
@@ -66,6 +66,25 @@ def test_removal_equals_brute_force(documents, monkeypatch, crowded):
     assert got == want
 
 
+def test_a_ruler_in_a_piece_gives_few_smaller_pieces():
+    piece = b"one title" + b"=-" * 2000 + b"and its text"
+    batch = pa.record_batch({"doc_id": [1], "print": [2], "start": [50], "data": pa.array([piece], pa.binary())})
+    rows = [row for made in _cut_pieces(iter([batch]), WINDOW) for row in made.to_pylist()]
+    assert [(r["start"], r["end"]) for r in rows if r["data"] is None] == [(50 + 9, 50 + 9 + 4000)]
+    windows = [r["data"] for r in rows if r["data"] is not None]
+    assert sorted(windows) == sorted({piece[i : i + WINDOW] for i in range(len(piece) - WINDOW + 1)})
+    assert all(piece[r["start"] - 50 : r["end"] - 50] == r["data"] for r in rows if r["data"] is not None)
+
+
+def test_rulers_in_many_texts_equal_brute_force(documents, monkeypatch):
+    monkeypatch.setattr(repeated_strings, "CROWDED", 2)
+    draw = random.Random(6)
+    rulers = ["=-" * 230, "=-" * 300 + "=", "-=" * 199 + "-", "* - " * 130, "a longer line that comes again\n" * 18]
+    texts = [words(draw, draw.randrange(5, 80)) + draw.choice(rulers) + words(draw, 40) for _ in range(40)]
+    got = {r.doc_id: (bytes(r.kept), r.n_runs) for r in remove_repeats(documents(list(enumerate(texts)))).collect()}
+    assert got == dict(enumerate(brute(texts)))
+
+
 def test_repeated_rows_and_null_ids(documents):
     text = words(random.Random(1), 200)
     docs = documents([(1, text), (1, text), (None, text + "?"), (None, "own " * 3), (2, words(random.Random(2), 200))])
